@@ -45,7 +45,13 @@ RUN_TIME_FORMAT = "%Y-%m-%dT%H:%M:%S.%f+00:00"
 
 @dataclass(frozen=True)
 class DailyJobConfig:
-    """Parameters of one run. Paths are URIs any Hadoop file system accepts."""
+    """Parameters of one run. Paths are URIs any Hadoop file system accepts.
+
+    ``start_day``/``end_day`` restrict the run to those directory days and
+    switch the write to dynamic overwrite. ``run_id``, ``started_at`` and
+    ``finished_at`` pin the run identity and times (for replays and backfills);
+    by default they come from the clock.
+    """
 
     input_path: str
     output_path: str
@@ -65,6 +71,8 @@ class DailyJobConfig:
     join_strategy: str = "auto"
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT
     run_id: str | None = None
+    started_at: str | None = None
+    finished_at: str | None = None
 
     def validate(self) -> None:
         if not self.input_path:
@@ -195,12 +203,15 @@ def run_daily_job(spark: SparkSession, config: DailyJobConfig) -> DailyJobResult
             )
             finished = _dt.datetime.now(_dt.timezone.utc)
 
+            if config.started_at and config.finished_at:
+                started = _dt.datetime.fromisoformat(config.started_at)
+                finished = _dt.datetime.fromisoformat(config.finished_at)
             record = build_run_record(
                 hist,
                 metrics,
                 run_id=run_id,
-                started_at=_iso(started),
-                finished_at=_iso(finished),
+                started_at=config.started_at or _iso(started),
+                finished_at=config.finished_at or _iso(finished),
                 duration_seconds=round((finished - started).total_seconds(), 3),
                 input_path=config.input_path,
                 output_path=config.output_path,

@@ -349,6 +349,16 @@ FROM parsed GROUP BY dt"""
 )
 
 
+def normalized_lines_cte(where: str = "TRUE") -> str:
+    """``WITH ...`` ending in a ``norm`` CTE of the valid raw lines, normalized."""
+    return _normalized_lines(where)[: -len("\nSELECT * FROM norm")]
+
+
+def metrics_select(hits: str = _DEFAULT_HITS, threshold: int = 400, source: str = "norm") -> str:
+    """Region-day metrics over the CTE ``source`` (exact percentiles)."""
+    return _metrics_select(hits, threshold).replace("FROM norm", f"FROM {source}")
+
+
 def _normalized_lines(where: str = "TRUE") -> str:
     return (
         "WITH "
