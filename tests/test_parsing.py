@@ -46,7 +46,7 @@ def test_scan_flags_corrupt_and_skips_blank(spark):
             assert r.status is None and r.edge_region is None
     assert rows[13].bytes == 9000000000
     assert rows[14].uri == '/a?q="uri":5'
-    assert rows[14].cache_status == "HIT "
+    assert rows[14].cache_status == "HIT\u00a0"
 
 
 def test_valid_lines_keep_repeats(spark):
