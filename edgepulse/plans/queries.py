@@ -304,3 +304,12 @@ def daily_region_job_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run_daily_job(spark, config)
     return read_published(spark, out)
+
+
+def region_day_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (edge_region, dt, time_taken_ms), with bytes, hits and errors.
+
+    The mergeable intermediate of the region-day rollups: summing it over any set
+    of days and taking the cumulative share gives exact percentiles for that set.
+    """
+    return rollup.latency_histogram(_normalized(spark, tables_dir))

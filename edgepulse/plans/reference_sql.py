@@ -377,6 +377,16 @@ SCAN_PARTITIONED_LOGS_SQL = _normalized_lines()
 SCAN_DAY_RANGE_SQL = _normalized_lines("dt BETWEEN '2025-11-20' AND '2025-11-26'")
 
 
+REGION_DAY_LATENCY_HISTOGRAM_SQL = (
+    _normalized()
+    + f"""
+SELECT edge_region, dt, time_taken_ms, count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS bytes_sum,
+  count(*) FILTER (WHERE {_HIT.format(hits=_DEFAULT_HITS)})::BIGINT AS hits,
+  count(*) FILTER (WHERE status >= 400)::BIGINT AS errors
+FROM norm GROUP BY edge_region, dt, time_taken_ms"""
+)
+
+
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
     "normalize_logs": NORMALIZE_LOGS_SQL,
@@ -418,4 +428,5 @@ REFERENCE_SQL = {
     "corrupt_tally": CORRUPT_TALLY_SQL,
     "scan_partitioned_logs": SCAN_PARTITIONED_LOGS_SQL,
     "scan_day_range": SCAN_DAY_RANGE_SQL,
+    "region_day_latency_histogram": REGION_DAY_LATENCY_HISTOGRAM_SQL,
 }
