@@ -54,19 +54,21 @@ def enrich_with_regions(
     * ``"broadcast"``: broadcast the dimension. Only for a dimension whose size
       is bounded by construction;
     * ``"shuffle"``: shuffle both sides on the key (sort-merge join);
-    * ``"auto"``: count at most ``broadcast_row_limit`` dimension rows; below
-      the limit broadcast, otherwise shuffle. AQE may still turn the shuffle
-      join into a broadcast at run time from measured sizes.
+    * ``"auto"``: count at most ``broadcast_row_limit`` raw dimension rows (a
+      scan that stops at the limit); below the limit broadcast, otherwise
+      shuffle. Deduplication only shrinks the dimension, so the bound holds for
+      what is broadcast. AQE may still turn the shuffle join into a broadcast
+      at run time from measured sizes.
     """
     if dim is None:
         return add_empty_attributes(agg)
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
+    if strategy == "auto":
+        strategy = "broadcast" if dimension_is_small(dim, broadcast_row_limit) else "shuffle"
     if deduplicate:
         dim = dedup_dimension(dim, key)
     extra = [c for c in dim.columns if c != key]
     dim = dim.select(key, *extra)
-    if strategy == "auto":
-        strategy = "broadcast" if dimension_is_small(dim, broadcast_row_limit) else "shuffle"
     right = F.broadcast(dim) if strategy == "broadcast" else dim.hint("merge")
     return agg.join(right, on=key, how="left").select(*agg.columns, *extra)

@@ -108,20 +108,17 @@ def dedup_requests(norm: DataFrame) -> DataFrame:
 def duplicate_request_ids(logs: DataFrame) -> DataFrame:
     """Request ids on two or more rows, with distinct full rows and regions.
 
-    Distinct full rows are counted in two steps (rows per distinct record,
-    then records per id), both with partial aggregation, so one id on a third
-    of all rows does not land whole on one task before being reduced.
+    Two aggregations, both with map-side partial aggregation: rows per distinct
+    record, then per id the copies, the distinct records and the distinct
+    regions among them. An id on a third of all rows is first spread over many
+    reducers by its full records, and identical copies collapse map-side.
     """
     cols = [f.name for f in TYPED_LOG_SCHEMA.fields if f.name in logs.columns]
     keyed = logs.where(F.col("request_id").isNotNull())
     per_record = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_region = keyed.groupBy("request_id", "edge_region").agg(F.lit(1).alias("one"))
     counts = per_record.groupBy("request_id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("edge_region").alias("regions"),
     )
-    regions = per_region.groupBy("request_id").agg(F.count("edge_region").alias("regions"))
-    dup = counts.where(F.col("rows") >= 2)
-    return dup.join(regions, "request_id", "left").select(
-        "request_id", "rows", "distinct_rows", F.coalesce(F.col("regions"), F.lit(0)).cast("long").alias("regions")
-    )
+    return counts.where(F.col("rows") >= 2).select("request_id", "rows", "distinct_rows", "regions")
