@@ -1,4 +1,4 @@
-"""Fixed schemas of the access-log data model and the output contracts.
+"""Fixed schemas of the access-log data model and of every table it produces.
 
 Every reader declares its schema instead of inferring it, so undeclared keys in
 the raw logs are ignored and the column types never depend on the data.
