@@ -108,7 +108,8 @@ def summarize_histogram(
     )
 
 
-def _with_ratios(df: DataFrame) -> DataFrame:
+def with_ratios(df: DataFrame) -> DataFrame:
+    """Add ``cache_hit_ratio`` and ``error_rate`` from the counts (0.0 with no requests)."""
     return df.withColumns(
         {
             "cache_hit_ratio": guarded_ratio(F.col("cache_hit_count"), F.col("request_count")),
@@ -137,7 +138,7 @@ def region_daily_metrics(
         out = approx_region_daily(norm, hit_values, error_threshold, accuracy)
     else:
         raise ValueError(f"percentiles must be 'exact' or 'approx', not {percentiles!r}")
-    return conform(_with_ratios(out), REGION_DAY_SCHEMA)
+    return conform(with_ratios(out), REGION_DAY_SCHEMA)
 
 
 def approx_region_daily(

@@ -34,7 +34,7 @@ from edgepulse.functions.measures import DEFAULT_ERROR_THRESHOLD, DEFAULT_HIT_VA
 from edgepulse.functions.timeparse import day_key, event_time
 from edgepulse.operators.enrich import BROADCAST_ROW_LIMIT, enrich_with_regions
 from edgepulse.operators.health import aggregate_summary, combine_rows, health_from_histogram
-from edgepulse.operators.rollup import GROUP_KEYS, LATENCY, _with_ratios, summarize_histogram
+from edgepulse.operators.rollup import GROUP_KEYS, LATENCY, with_ratios, summarize_histogram
 from edgepulse.plans.publish import DEFAULT_PARTITION_COLUMNS, DEFAULT_WRITE_TASKS, append_run_record, publish_table
 from edgepulse.schemas import ENRICHED_SCHEMA, REGION_DAY_SCHEMA, RUN_RECORD_SCHEMA, conform
 from edgepulse.sources.rawlogs import read_raw_lines, read_typed_logs
@@ -106,7 +106,7 @@ def new_run_id(now: _dt.datetime | None = None) -> str:
     return f"{now.strftime('%Y%m%dT%H%M%SZ')}-{uuid.uuid4().hex[:8]}"
 
 
-def _prepared_from_lines(lines: DataFrame) -> DataFrame:
+def prepare_lines(lines: DataFrame) -> DataFrame:
     """Non-blank raw lines to the columns the histogram needs, with a flag."""
     staged = lines.withColumn("__parsed", parse_struct(F.col("line")))
     p = parsed_fields(F.col("line"), F.col("__parsed"))
@@ -123,7 +123,7 @@ def _prepared_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _prepared_from_typed(logs: DataFrame) -> DataFrame:
+def prepare_typed(logs: DataFrame) -> DataFrame:
     return logs.select(
         F.lit(False).alias("corrupt"),
         "edge_region",
@@ -160,7 +160,7 @@ def run_histogram(prepared: DataFrame, hit_values: Sequence[str], error_threshol
     )
 
 
-def _normalized_histogram(hist: DataFrame) -> DataFrame:
+def valid_histogram(hist: DataFrame) -> DataFrame:
     """Valid rows with a region: what the normalized log would aggregate to."""
     return hist.where(~F.col("corrupt") & F.col("edge_region").isNotNull()).drop("corrupt")
 
@@ -177,16 +177,16 @@ def run_daily_job(spark: SparkSession, config: DailyJobConfig) -> DailyJobResult
 
     if config.input_format == "json":
         lines = read_raw_lines(spark, config.input_path, config.start_day, config.end_day)
-        prepared = _prepared_from_lines(lines)
+        prepared = prepare_lines(lines)
     else:
         logs = read_typed_logs(spark, config.input_path, config.input_format, config.start_day, config.end_day)
-        prepared = _prepared_from_typed(logs)
+        prepared = prepare_typed(logs)
 
     hist = run_histogram(prepared, config.hit_values, config.error_threshold)
     hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid = _normalized_histogram(hist)
-        metrics = conform(_with_ratios(summarize_histogram(valid, GROUP_KEYS)), REGION_DAY_SCHEMA)
+        valid = valid_histogram(hist)
+        metrics = conform(with_ratios(summarize_histogram(valid, GROUP_KEYS)), REGION_DAY_SCHEMA)
         metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             dim = read_dimension(spark, config.dimension_path, config.dimension_format)
@@ -247,7 +247,7 @@ def build_run_record(
     corrupt = hist.agg(
         F.coalesce(F.sum(F.when(F.col("corrupt"), F.col("requests"))), F.lit(0)).cast("long").alias("corrupt_rows")
     )
-    health = health_from_histogram(_normalized_histogram(hist))
+    health = health_from_histogram(valid_histogram(hist))
     summary = aggregate_summary(metrics).select(
         F.col("requests_represented").alias("rows_written"), "output_rows", "distinct_regions"
     )

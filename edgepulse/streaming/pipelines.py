@@ -32,7 +32,7 @@ from edgepulse.operators import parsing
 from edgepulse.operators.enrich import enrich_with_regions
 from edgepulse.operators.health import health_from_histogram
 from edgepulse.operators.normalize import normalize_logs
-from edgepulse.operators.rollup import GROUP_KEYS, LATENCY, _with_ratios, latency_histogram, summarize_histogram
+from edgepulse.operators.rollup import GROUP_KEYS, LATENCY, with_ratios, latency_histogram, summarize_histogram
 from edgepulse.plans.publish import publish_table
 from edgepulse.schemas import ENRICHED_SCHEMA, REGION_DAY_SCHEMA, TYPED_LOG_SCHEMA, conform
 
@@ -154,7 +154,7 @@ def read_histogram_state(spark: SparkSession, state_table: str) -> DataFrame:
 def metrics_from_state(spark: SparkSession, state_table: str) -> DataFrame:
     """Region-day metrics of everything the histogram stream has seen."""
     hist = read_histogram_state(spark, state_table)
-    return conform(_with_ratios(summarize_histogram(hist, GROUP_KEYS)), REGION_DAY_SCHEMA)
+    return conform(with_ratios(summarize_histogram(hist, GROUP_KEYS)), REGION_DAY_SCHEMA)
 
 
 def health_from_state(spark: SparkSession, state_table: str) -> DataFrame:
@@ -198,7 +198,7 @@ def run_closed_day_stream(
     hist = closed_day_histogram(logs, watermark, hit_values, error_threshold)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        metrics = conform(_with_ratios(summarize_histogram(batch, GROUP_KEYS)), REGION_DAY_SCHEMA)
+        metrics = conform(with_ratios(summarize_histogram(batch, GROUP_KEYS)), REGION_DAY_SCHEMA)
         sink(metrics, batch_id)
 
     _run(hist.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint_path)

@@ -30,3 +30,23 @@ def test_reconciliation_law(spark):
     logs = _logs(spark, 50, 10)
     r = health.output_reconciliation(rollup.region_daily_metrics(logs), logs).collect()[0]
     assert r.requests_represented == r.rows_read == 50 and r.output_rows == 1
+
+
+def test_approx_health_within_rank_error_on_tables(spark, data_dir):
+    import math
+    import os
+
+    from edgepulse.plans import queries
+    from edgepulse.plans.reference_sql import GLOBAL_HEALTH_EXACT_SQL, NORMALIZE_LOGS_SQL
+    from edgepulse.testing.compare import duckdb_rows
+
+    tables = os.path.join(data_dir, "sf0.001")
+    approx = queries.global_health_approx(spark, tables).collect()[0]
+    _, exact = duckdb_rows(tables, GLOBAL_HEALTH_EXACT_SQL)
+    assert tuple(approx)[:5] == tuple(exact[0])[:5]
+    _, lat = duckdb_rows(tables, f"SELECT time_taken_ms FROM ({NORMALIZE_LOGS_SQL}) WHERE time_taken_ms IS NOT NULL")
+    values = sorted(float(r[0]) for r in lat)
+    n = len(values)
+    target = math.ceil(0.95 * n)
+    ranks = [i + 1 for i, v in enumerate(values) if round(v, 2) == approx.global_latency_p95_ms]
+    assert ranks and min(abs(r - target) for r in ranks) <= math.ceil(n / 10000)

@@ -4,8 +4,8 @@ import json
 import os
 
 from edgepulse.__main__ import parse_args
-from edgepulse.operators.rollup import GROUP_KEYS, _with_ratios, summarize_histogram
-from edgepulse.plans.daily import _normalized_histogram, _prepared_from_lines, build_run_record, run_histogram
+from edgepulse.operators.rollup import GROUP_KEYS, with_ratios, summarize_histogram
+from edgepulse.plans.daily import valid_histogram, prepare_lines, build_run_record, run_histogram
 from edgepulse.schemas import REGION_DAY_SCHEMA, RUN_RECORD_SCHEMA, conform
 from edgepulse.sources.rawlogs import read_raw_lines
 
@@ -25,8 +25,8 @@ def _tree(workdir, lines):
 
 
 def _record(spark, root):
-    hist = run_histogram(_prepared_from_lines(read_raw_lines(spark, root)), ["HIT", "TCP_HIT"], 400)
-    metrics = conform(_with_ratios(summarize_histogram(_normalized_histogram(hist), GROUP_KEYS)), REGION_DAY_SCHEMA)
+    hist = run_histogram(prepare_lines(read_raw_lines(spark, root)), ["HIT", "TCP_HIT"], 400)
+    metrics = conform(with_ratios(summarize_histogram(valid_histogram(hist), GROUP_KEYS)), REGION_DAY_SCHEMA)
     return build_run_record(hist, metrics, run_id="r-1")
 
 
@@ -48,7 +48,7 @@ def test_record_of_only_corrupt_lines_is_zeros(spark, workdir):
 
 def test_job_histogram_scans_raw_logs_once(spark, workdir):
     root = _tree(workdir, [json.dumps(r) for r in THREE])
-    hist = run_histogram(_prepared_from_lines(read_raw_lines(spark, root)), ["HIT"], 400)
+    hist = run_histogram(prepare_lines(read_raw_lines(spark, root)), ["HIT"], 400)
     plan = hist._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan text") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
