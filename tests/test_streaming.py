@@ -37,3 +37,45 @@ def test_closed_days_emit_once_and_drop_late_rows(spark, workdir):
     S.run_closed_day_stream(spark, source, sink, ckpt, watermark="1 day")
     rows = sorted((r.dt, r.request_count) for r in S.read_batch_table(spark, out).collect())
     assert rows == [("2025-11-01", 1), ("2025-11-05", 1)]
+
+
+def _forget_last_commit(ckpt):
+    """Remove the newest batch-commit entry (and its local checksum file) that
+    this test's own stream wrote, as if the process died before committing."""
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def test_replayed_batch_replaces_its_own_output(spark, workdir):
+    """A crash after the sink wrote a batch but before the batch was marked
+    committed makes Spark replay that batch on restart; the per-batch
+    overwrite keeps the counts single."""
+    source, state, ckpt = (os.path.join(workdir, n) for n in ("src", "state", "ckpt"))
+    _land(spark, source, "one", [_row("2025-11-01T00:00:00Z", "a", 5, None)] * 2)
+    S.run_histogram_stream(spark, source, state, ckpt)
+    _forget_last_commit(ckpt)
+    S.run_histogram_stream(spark, source, state, ckpt)
+    rows = S.metrics_from_state(spark, state).collect()
+    assert [(r.edge_region, r.request_count) for r in rows] == [("a", 2)]
+
+
+def test_ingest_replay_keeps_each_line_once(spark, workdir):
+    source, out, ckpt = (os.path.join(workdir, n) for n in ("src", "out", "ckpt"))
+    # Made-up raw lines for the test, one of them damaged.
+    lines = [
+        ("f1", 1, '{"timestamp":"2025-11-01T00:00:00Z","edge_region":"a","status":200}', "2025-11-01"),
+        ("f1", 2, '{"status":"bad"}', "2025-11-01"),
+        ("f1", 3, "", "2025-11-01"),
+    ]
+    spark.createDataFrame(lines, S.LINE_RECORD_SCHEMA).write.parquet(os.path.join(source, "a"))
+    S.run_json_ingest(spark, source, out, ckpt)
+    _forget_last_commit(ckpt)
+    S.run_json_ingest(spark, source, out, ckpt)
+    rows = S.read_ingested(spark, out).collect()
+    assert [(r.file_name, r.line_number, r.dt) for r in rows] == [("f1", 1, "2025-11-01")]
+    quality = S.read_ingest_quality(spark, out).collect()
+    assert [(q.lines, q.blank_lines, q.corrupt_lines, q.valid_lines) for q in quality] == [(3, 1, 1, 1)]
