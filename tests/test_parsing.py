@@ -1,7 +1,5 @@
 """Raw JSON line validation, partial parsing and tallies on hand-built lines."""
 
-from pyspark.sql import functions as F
-
 from edgepulse.operators import parsing
 
 GOOD = '{"timestamp":"2025-11-02T10:00:00Z","status":200,"bytes":5,"time_taken_ms":7,"edge_region":"eu-1"}'
@@ -81,4 +79,3 @@ def test_tally_adds_up(spark):
 def test_parse_runs_without_python_workers(spark):
     plan = parsing.scan_json_lines(_lines(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None

@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from edgepulse.plans.publish import publish_table
 from edgepulse.schemas import ENRICHED_SCHEMA
 from edgepulse.sources.tables import read_published
@@ -64,4 +62,3 @@ def test_day_range_prunes_partitions(spark, workdir):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan
     assert [r.dt for r in scan.collect()] == ["2025-11-05"]
-    assert F is not None
