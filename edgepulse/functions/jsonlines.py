@@ -17,6 +17,10 @@ checks that only touch suspect lines:
   regular-expression hint finds lines where a text key is followed by a
   non-string, non-null value; only those lines are re-parsed as a variant to
   check the field's JSON type exactly.
+
+Keeping the other fields of a line with one mistyped field relies on Spark's
+``spark.sql.json.enablePartialResults`` (on by default); with it off, such a
+line is still flagged corrupt, but all of its fields are NULL.
 """
 
 from __future__ import annotations

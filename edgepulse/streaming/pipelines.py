@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from edgepulse.functions.measures import DEFAULT_ERROR_THRESHOLD, DEFAULT_HIT_VALUES
@@ -45,15 +46,22 @@ def _batch_dir(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def _run(writer, checkpoint_path: str, available_now: bool = True) -> None:
-    """Start the stream, process what is available, and wait for it to stop."""
+def _run(writer, checkpoint_path: str, trigger: str | None = None) -> StreamingQuery | None:
+    """Start the stream.
+
+    ``trigger=None`` processes everything available, then stops (a scheduled
+    catch-up run); it waits and raises if the stream failed. A processing-time
+    interval such as ``"1 minute"`` keeps the stream running and returns its
+    handle.
+    """
     writer = writer.option("checkpointLocation", checkpoint_path)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    if trigger is not None:
+        return writer.trigger(processingTime=trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
+    return None
 
 
 def read_stream(
@@ -75,7 +83,8 @@ def run_json_ingest(
     checkpoint_path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: str | None = None,
+) -> StreamingQuery | None:
     """Raw line records (file_name, line_number, line, dt) to normalized rows.
 
     Writes ``<output>/rows/batch_id=<n>/`` (valid lines with a region,
@@ -99,7 +108,7 @@ def run_json_ingest(
         finally:
             batch.unpersist()
 
-    _run(lines.writeStream.foreachBatch(write_batch), checkpoint_path)
+    return _run(lines.writeStream.foreachBatch(write_batch), checkpoint_path, trigger)
 
 
 def read_ingested(spark: SparkSession, output_path: str) -> DataFrame:
@@ -128,7 +137,8 @@ def run_histogram_stream(
     hit_values: Sequence[str] = DEFAULT_HIT_VALUES,
     error_threshold: int = DEFAULT_ERROR_THRESHOLD,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: str | None = None,
+) -> StreamingQuery | None:
     """Maintain the (edge_region, dt, latency) histogram of a log stream.
 
     The counts live in Spark's checkpointed state store (update mode); each
@@ -140,7 +150,7 @@ def run_histogram_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_dir(state_table, batch_id))
 
-    _run(hist.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_path)
+    return _run(hist.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_path, trigger)
 
 
 def read_histogram_state(spark: SparkSession, state_table: str) -> DataFrame:
@@ -187,7 +197,8 @@ def run_closed_day_stream(
     hit_values: Sequence[str] = DEFAULT_HIT_VALUES,
     error_threshold: int = DEFAULT_ERROR_THRESHOLD,
     max_files_per_trigger: int | None = None,
-) -> None:
+    trigger: str | None = None,
+) -> StreamingQuery | None:
     """Emit region-day metrics once per closed day and hand them to ``sink``.
 
     In append mode every histogram row of a (region, day) is emitted in the
@@ -201,7 +212,7 @@ def run_closed_day_stream(
         metrics = conform(with_ratios(summarize_histogram(batch, GROUP_KEYS)), REGION_DAY_SCHEMA)
         sink(metrics, batch_id)
 
-    _run(hist.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint_path)
+    return _run(hist.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint_path, trigger)
 
 
 def batch_table_sink(path: str) -> Callable[[DataFrame, int], None]:

@@ -79,3 +79,14 @@ def test_ingest_replay_keeps_each_line_once(spark, workdir):
     assert [(r.file_name, r.line_number, r.dt) for r in rows] == [("f1", 1, "2025-11-01")]
     quality = S.read_ingest_quality(spark, out).collect()
     assert [(q.lines, q.blank_lines, q.corrupt_lines, q.valid_lines) for q in quality] == [(3, 1, 1, 1)]
+
+
+def test_continuous_trigger_returns_a_running_query(spark, workdir):
+    source, state, ckpt = (os.path.join(workdir, n) for n in ("src", "state", "ckpt"))
+    _land(spark, source, "one", [_row("2025-11-01T00:00:00Z", "a", 5, None)] * 2)
+    query = S.run_histogram_stream(spark, source, state, ckpt, trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [r.request_count for r in S.metrics_from_state(spark, state).collect()] == [2]
