@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
@@ -153,14 +154,65 @@ def run_histogram_stream(
     return _run(hist.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint_path, trigger)
 
 
-def read_histogram_state(spark: SparkSession, state_table: str) -> DataFrame:
-    """Latest totals per histogram key: the row of the highest batch id."""
-    log = spark.read.parquet(state_table)
+def _snapshot_root(state_table: str) -> str:
+    return f"{state_table.rstrip('/')}.snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, state_table: str) -> int | None:
+    """Highest batch id folded into a committed snapshot of ``state_table``.
+
+    Snapshot directories appear only when their write job commits, so a
+    snapshot interrupted mid-write is never picked up.
+    """
+    try:
+        snapshots = spark.read.parquet(_snapshot_root(state_table))
+    except AnalysisException:
+        return None
+    return snapshots.agg(F.max("upto")).first()[0]
+
+
+def _latest_per_key(log: DataFrame) -> DataFrame:
     values = F.struct("requests", "bytes_sum", "hits", "errors")
     latest = log.groupBy(*HISTOGRAM_KEYS).agg(F.max_by(values, F.col(BATCH_COLUMN)).alias("v"))
     return latest.select(*HISTOGRAM_KEYS, "v.requests", "v.bytes_sum", "v.hits", "v.errors")
 
 
+def read_histogram_state(spark: SparkSession, state_table: str) -> DataFrame:
+    """Latest totals per histogram key: the row of the highest batch id.
+
+    When a snapshot exists (``compact_histogram_state``), only the newest
+    snapshot and the batches after it are read; the filter on ``batch_id``
+    prunes the older batch directories.
+    """
+    log = spark.read.parquet(state_table)
+    upto = _latest_snapshot(spark, state_table)
+    if upto is not None:
+        base = spark.read.parquet(f"{_snapshot_root(state_table)}/upto={upto}").withColumn(
+            BATCH_COLUMN, F.lit(upto)
+        )
+        log = base.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)))
+    return _latest_per_key(log)
+
+
+def compact_histogram_state(spark: SparkSession, state_table: str) -> int | None:
+    """Fold every batch written so far into one snapshot; returns its batch id.
+
+    Readers switch to the snapshot plus later batches, so their cost stops
+    growing with the stream's age. Nothing is deleted: the batch directories
+    stay for the stream's own replay and for a retention policy to expire.
+    """
+    log = spark.read.parquet(state_table)
+    upto = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    latest = read_histogram_state(spark, state_table)
+    current = _latest_snapshot(spark, state_table)
+    if current is not None and current >= upto:
+        return current
+    latest.write.mode("overwrite").parquet(f"{_snapshot_root(state_table)}/upto={upto}")
+    return upto
+
+
 def metrics_from_state(spark: SparkSession, state_table: str) -> DataFrame:
     """Region-day metrics of everything the histogram stream has seen."""
     hist = read_histogram_state(spark, state_table)

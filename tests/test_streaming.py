@@ -90,3 +90,20 @@ def test_continuous_trigger_returns_a_running_query(spark, workdir):
     finally:
         query.stop()
     assert [r.request_count for r in S.metrics_from_state(spark, state).collect()] == [2]
+
+
+def test_compacted_state_reads_the_same(spark, workdir):
+    source, state, ckpt = (os.path.join(workdir, n) for n in ("src", "state", "ckpt"))
+    _land(spark, source, "one", [_row("2025-11-01T00:00:00Z", "a", 5, None)] * 2)
+    S.run_histogram_stream(spark, source, state, ckpt)
+    _land(spark, source, "two", [_row("2025-11-01T00:00:00Z", "a", 5, None), _row("2025-11-01T00:00:00Z", "b", 3, None)])
+    S.run_histogram_stream(spark, source, state, ckpt)
+    before = sorted(S.metrics_from_state(spark, state).collect())
+    upto = S.compact_histogram_state(spark, state)
+    assert upto is not None
+    assert sorted(S.metrics_from_state(spark, state).collect()) == before
+    _land(spark, source, "three", [_row("2025-11-01T00:00:00Z", "a", 9, None)])
+    S.run_histogram_stream(spark, source, state, ckpt)
+    after = {r.edge_region: r.request_count for r in S.metrics_from_state(spark, state).collect()}
+    assert after == {"a": 4, "b": 1}
+    assert S.compact_histogram_state(spark, state) > upto
