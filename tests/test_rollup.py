@@ -83,3 +83,30 @@ def test_histogram_shuffles_on_latency_key(spark):
     plan = rollup.region_daily_metrics(logs)._jdf.queryExecution().executedPlan().toString()
     assert "time_taken_ms" in plan and "Window" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_region_day_is_spread_over_reducers(spark):
+    """One region-day with a third of all rows still lands on many reducers,
+    because the histogram shuffle is keyed by latency as well."""
+    from pyspark.sql import functions as F
+
+    rng = random.Random(3)
+    rows = [("2025-11-01T00:00:00Z", "hot", "2025-11-01", 200, 1, rng.randint(0, 999), "HIT") for _ in range(4000)]
+    rows += [("2025-11-01T00:00:00Z", f"r{i % 40}", f"2025-11-{1 + i % 28:02d}", 200, 1, i % 50, "MISS") for i in range(8000)]
+    logs = _logs(spark, rows)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hist = rollup.latency_histogram(logs)
+        spread = (
+            hist.where(F.col("edge_region") == "hot")
+            .groupBy(F.spark_partition_id().alias("p"))
+            .agg(F.sum("requests").alias("n"))
+            .collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r.n for r in spread) == 4000
+    assert len(spread) >= 6
+    assert max(r.n for r in spread) < 4000 / 3
+    hot = [r for r in rollup.region_daily_metrics(logs).collect() if r.edge_region == "hot"][0]
+    assert hot.request_count == 4000
