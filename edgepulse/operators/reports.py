@@ -122,3 +122,25 @@ def duplicate_request_ids(logs: DataFrame) -> DataFrame:
         F.count_distinct("edge_region").alias("regions"),
     )
     return counts.where(F.col("rows") >= 2).select("request_id", "rows", "distinct_rows", "regions")
+
+
+def region_error_trend(published: DataFrame) -> DataFrame:
+    """Per region and published day: error rate and p95 latency, with the
+    change since the region's previous published day (NULL on its first day).
+
+    The window is partitioned by region and holds one row per day, so it stays
+    small however many requests the days summarize.
+    """
+    w = Window.partitionBy("edge_region").orderBy("dt")
+    prev_rate = F.lag("error_rate").over(w)
+    prev_p95 = F.lag("latency_p95_ms").over(w)
+    prev_dt = F.lag("dt").over(w)
+    return published.select(
+        "edge_region",
+        "dt",
+        prev_dt.alias("previous_dt"),
+        "error_rate",
+        (F.col("error_rate") - prev_rate).alias("error_rate_change"),
+        "latency_p95_ms",
+        (F.col("latency_p95_ms") - prev_p95).alias("latency_p95_change_ms"),
+    )

@@ -234,3 +234,34 @@ def global_latency_percentile(hist: DataFrame, p: float = 0.95) -> DataFrame:
     f = _fraction(p)
     reached = lat.isNotNull() & (F.col("cum") * F.lit(f.denominator) >= F.col("total") * F.lit(f.numerator))
     return staged.agg(F.min(F.when(reached, lat)).cast("double").alias("latency_p"))
+
+
+def rollup_histogram(hist: DataFrame, keys: Sequence[str], period_column: str, period: Column) -> DataFrame:
+    """Re-key a histogram to a coarser period (for example ISO weeks).
+
+    Summing counts per (keys, period, latency) keeps the percentiles of the
+    coarser groups exact; percentiles are never averaged across days.
+    """
+    return hist.groupBy(*keys, period.alias(period_column), LATENCY).agg(
+        F.sum("requests").alias("requests"),
+        F.sum("bytes_sum").alias("bytes_sum"),
+        F.sum("hits").alias("hits"),
+        F.sum("errors").alias("errors"),
+    )
+
+
+def region_weekly_metrics(
+    norm: DataFrame,
+    hit_values: Iterable[str] = DEFAULT_HIT_VALUES,
+    error_threshold: int = DEFAULT_ERROR_THRESHOLD,
+) -> DataFrame:
+    """Region metrics per ISO week (weeks start on Monday), exact percentiles."""
+    daily = latency_histogram(norm, GROUP_KEYS, hit_values, error_threshold)
+    week = F.date_trunc("week", F.to_date(F.col("dt"))).cast("date").cast("string")
+    weekly = rollup_histogram(daily, ("edge_region",), "week_start", week)
+    out = with_ratios(summarize_histogram(weekly, ("edge_region", "week_start")))
+    return out.select(
+        "edge_region",
+        "week_start",
+        *[f.name for f in REGION_DAY_SCHEMA.fields if f.name not in ("edge_region", "dt")],
+    )

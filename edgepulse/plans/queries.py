@@ -313,3 +313,13 @@ def region_day_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFr
     of days and taking the cumulative share gives exact percentiles for that set.
     """
     return rollup.latency_histogram(_normalized(spark, tables_dir))
+
+
+def region_weekly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region metrics per ISO week, exact percentiles rolled up from the daily histogram."""
+    return rollup.region_weekly_metrics(_normalized(spark, tables_dir))
+
+
+def region_error_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of each region's error rate and p95 in the published table."""
+    return reports.region_error_trend(read_published(spark, table_path(tables_dir, "published_aggregates")))

@@ -387,6 +387,23 @@ FROM norm GROUP BY edge_region, dt, time_taken_ms"""
 )
 
 
+REGION_WEEKLY_METRICS_SQL = (
+    _normalized()
+    + ", wk AS (SELECT *, CAST(date_trunc('week', CAST(dt AS DATE)) AS DATE)::VARCHAR AS week_start FROM norm)"
+    + _metrics_select()
+    .replace("FROM norm GROUP BY edge_region, dt", "FROM wk GROUP BY edge_region, week_start")
+    .replace("SELECT edge_region, dt,", "SELECT edge_region, week_start,")
+)
+
+REGION_ERROR_TREND_SQL = """
+SELECT edge_region, dt,
+  lag(dt) OVER w AS previous_dt,
+  error_rate, error_rate - lag(error_rate) OVER w AS error_rate_change,
+  latency_p95_ms, latency_p95_ms - lag(latency_p95_ms) OVER w AS latency_p95_change_ms
+FROM published_aggregates
+WINDOW w AS (PARTITION BY edge_region ORDER BY dt)"""
+
+
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
     "normalize_logs": NORMALIZE_LOGS_SQL,
@@ -429,4 +446,6 @@ REFERENCE_SQL = {
     "scan_partitioned_logs": SCAN_PARTITIONED_LOGS_SQL,
     "scan_day_range": SCAN_DAY_RANGE_SQL,
     "region_day_latency_histogram": REGION_DAY_LATENCY_HISTOGRAM_SQL,
+    "region_weekly_metrics": REGION_WEEKLY_METRICS_SQL,
+    "region_error_trend": REGION_ERROR_TREND_SQL,
 }
