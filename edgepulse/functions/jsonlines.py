@@ -62,11 +62,19 @@ def _any_text_key_hint() -> str:
     return r'[{,][ \t]*"(' + "|".join(TEXT_FIELD_NAMES) + r')"[ \t]*:[ \t]*[^"n \t]'
 
 
-def text_field_mistyped(line: Column, name: str) -> Column:
+def text_screen(line: Column) -> Column:
+    """True when some text key may hold a non-string value (a cheap screen).
+
+    Best materialised once per line next to ``parse_struct``.
+    """
+    return line.rlike(_any_text_key_hint())
+
+
+def text_field_mistyped(line: Column, name: str, screen: Column | None = None) -> Column:
     """True when the text field ``name`` holds a non-string, non-null JSON value.
 
-    One combined regular expression screens every line; the per-field pattern
-    and the exact variant check run only on lines that pass the screen.
+    One combined regular expression (``screen``) screens every line; the
+    per-field pattern and the exact variant check run only on lines that pass.
     """
     exact = F.coalesce(
         F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), f"$.{name}", "variant")).isin(
@@ -75,15 +83,17 @@ def text_field_mistyped(line: Column, name: str) -> Column:
         == F.lit(False),
         F.lit(False),
     )
-    suspect = line.rlike(_any_text_key_hint()) & line.rlike(_text_key_hint(name))
-    return F.when(suspect, exact).otherwise(F.lit(False))
+    if screen is None:
+        screen = text_screen(line)
+    return F.when(screen & line.rlike(_text_key_hint(name)), exact).otherwise(F.lit(False))
 
 
-def parsed_fields(line: Column, parsed: Column) -> dict[str, Column]:
+def parsed_fields(line: Column, parsed: Column, screen: Column | None = None) -> dict[str, Column]:
     """Column expressions for one line's parse, keyed by role.
 
-    ``parsed`` is ``parse_struct(line)``, best materialised once in a column
-    beforehand so the JSON text is decoded once per line.
+    ``parsed`` is ``parse_struct(line)`` and ``screen`` is ``text_screen(line)``,
+    best materialised once in columns beforehand so each line is decoded and
+    screened once.
 
     Returns ``blank``; ``object``: the line is one JSON object (possibly with
     mistyped fields); ``corrupt``: non-blank and not valid; ``partial``: some
@@ -93,7 +103,7 @@ def parsed_fields(line: Column, parsed: Column) -> dict[str, Column]:
     structural_error = parsed[CORRUPT_FIELD].isNotNull()
     ends_as_object = line.rlike(OBJECT_END_PATTERN)
     starts_as_object = line.rlike(OBJECT_START_PATTERN)
-    text_bad = {name: text_field_mistyped(line, name) for name in TEXT_FIELD_NAMES}
+    text_bad = {name: text_field_mistyped(line, name, screen) for name in TEXT_FIELD_NAMES}
     any_text_bad = F.lit(False)
     for c in text_bad.values():
         any_text_bad = any_text_bad | c

@@ -7,18 +7,31 @@ directory day), plus any identifying columns such as ``file_name`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgepulse.functions.jsonlines import parse_struct, parsed_fields
+from edgepulse.functions.jsonlines import parse_struct, parsed_fields, text_screen
 from edgepulse.schemas import LOG_FIELD_NAMES
 
 _PARSED = "__parsed"
+_SCREEN = "__screen"
 
 
 def _with_parse(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, dict]:
-    staged = lines.withColumn(_PARSED, parse_struct(F.col(line_col)))
-    return staged, parsed_fields(F.col(line_col), F.col(_PARSED))
+    line = F.col(line_col)
+    staged = lines.withColumns({_PARSED: parse_struct(line), _SCREEN: text_screen(line)})
+    return staged, parsed_fields(line, F.col(_PARSED), F.col(_SCREEN))
+
+
+def keep_rows(staged: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """``columns`` of the rows where ``keep`` is true, parsing each line once.
+
+    A plain filter on a parsed value is pushed below the parse by Catalyst,
+    which then decodes every line again inside the filter. Generating zero or
+    one row per line (``inline`` of a NULL or one-element array) keeps the row
+    selection in the same pass as the parse.
+    """
+    return staged.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
 
 
 def _id_columns(lines: DataFrame, line_col: str) -> list[str]:
@@ -41,9 +54,9 @@ def scan_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def valid_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Only the valid lines, with ids, ``dt`` and the ten parsed fields."""
     staged, p = _with_parse(lines, line_col)
-    ids = _id_columns(lines, line_col)
+    ids = [F.col(c) for c in _id_columns(lines, line_col)]
     fields = [p["fields"][n].alias(n) for n in LOG_FIELD_NAMES]
-    return staged.where(~p["blank"] & ~p["corrupt"]).select(*ids, "dt", *fields)
+    return keep_rows(staged, ~p["blank"] & ~p["corrupt"], [*ids, F.col("dt"), *fields])
 
 
 def partial_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -54,9 +67,9 @@ def partial_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     give no row.
     """
     staged, p = _with_parse(lines, line_col)
-    ids = _id_columns(lines, line_col)
+    ids = [F.col(c) for c in _id_columns(lines, line_col)]
     fields = [p["fields"][n].alias(n) for n in LOG_FIELD_NAMES]
-    return staged.where(p["object"]).select(*ids, "dt", p["partial"].alias("partial"), *fields)
+    return keep_rows(staged, p["object"], [*ids, F.col("dt"), p["partial"].alias("partial"), *fields])
 
 
 def corrupt_tally(lines: DataFrame, line_col: str = "line") -> DataFrame:

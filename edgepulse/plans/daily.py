@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from edgepulse.functions.jsonlines import parse_struct, parsed_fields
+from edgepulse.functions.jsonlines import parse_struct, parsed_fields, text_screen
 from edgepulse.functions.measures import DEFAULT_ERROR_THRESHOLD, DEFAULT_HIT_VALUES, is_cache_hit, is_error
 from edgepulse.functions.timeparse import day_key, event_time
 from edgepulse.operators.enrich import BROADCAST_ROW_LIMIT, enrich_with_regions
@@ -108,8 +108,9 @@ def new_run_id(now: _dt.datetime | None = None) -> str:
 
 def prepare_lines(lines: DataFrame) -> DataFrame:
     """Non-blank raw lines to the columns the histogram needs, with a flag."""
-    staged = lines.withColumn("__parsed", parse_struct(F.col("line")))
-    p = parsed_fields(F.col("line"), F.col("__parsed"))
+    line = F.col("line")
+    staged = lines.withColumns({"__parsed": parse_struct(line), "__screen": text_screen(line)})
+    p = parsed_fields(line, F.col("__parsed"), F.col("__screen"))
     f = p["fields"]
     return staged.where(~p["blank"]).select(
         p["corrupt"].alias("corrupt"),
