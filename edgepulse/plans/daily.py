@@ -216,7 +216,7 @@ def run_daily_job(spark: SparkSession, config: DailyJobConfig) -> DailyJobResult
                 duration_seconds=round((finished - started).total_seconds(), 3),
                 input_path=config.input_path,
                 output_path=config.output_path,
-                spark_app_id=spark.sparkContext.applicationId,
+                spark_app_id=spark.conf.get("spark.app.id", None),
             )
             row = record.first()
             record_df = spark.createDataFrame([row], RUN_RECORD_SCHEMA)

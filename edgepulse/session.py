@@ -35,14 +35,15 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set a temporary one only if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The session's shared checkpoint folder; set a temporary one only if unset.
+
+    ``spark.checkpoint.dir`` is fixed when the application starts; a directory
+    set later through ``SparkContext.setCheckpointDir`` is honoured as well.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="edgepulse-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="edgepulse-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
