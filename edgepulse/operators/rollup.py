@@ -265,3 +265,20 @@ def region_weekly_metrics(
         "week_start",
         *[f.name for f in REGION_DAY_SCHEMA.fields if f.name not in ("edge_region", "dt")],
     )
+
+
+# Latency objective (ms) used by the default SLO report.
+LATENCY_OBJECTIVE_MS = 200
+
+
+def region_latency_slo(norm: DataFrame, objective_ms: int = LATENCY_OBJECTIVE_MS) -> DataFrame:
+    """Per region-day: requests with a latency, those within ``objective_ms``,
+    and the attained share (NULL when the group has no latency)."""
+    lat = F.col(LATENCY)
+    out = norm.groupBy(*GROUP_KEYS).agg(
+        F.count(lat).alias("latency_requests"),
+        F.count_if(lat <= F.lit(objective_ms)).alias("within_objective"),
+    )
+    return out.withColumn(
+        "attainment", F.try_divide(F.col("within_objective").cast("double"), F.col("latency_requests").cast("double"))
+    )

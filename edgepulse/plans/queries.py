@@ -323,3 +323,8 @@ def region_weekly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_error_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of each region's error rate and p95 in the published table."""
     return reports.region_error_trend(read_published(spark, table_path(tables_dir, "published_aggregates")))
+
+
+def region_latency_slo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of requests per region-day served within the latency objective."""
+    return rollup.region_latency_slo(_normalized(spark, tables_dir))

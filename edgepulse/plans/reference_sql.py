@@ -404,6 +404,16 @@ FROM published_aggregates
 WINDOW w AS (PARTITION BY edge_region ORDER BY dt)"""
 
 
+REGION_LATENCY_SLO_SQL = (
+    _normalized()
+    + """
+SELECT edge_region, dt, count(time_taken_ms)::BIGINT AS latency_requests,
+  count(*) FILTER (WHERE time_taken_ms <= 200)::BIGINT AS within_objective,
+  (count(*) FILTER (WHERE time_taken_ms <= 200))::DOUBLE / nullif(count(time_taken_ms), 0) AS attainment
+FROM norm GROUP BY edge_region, dt"""
+)
+
+
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
     "normalize_logs": NORMALIZE_LOGS_SQL,
@@ -448,4 +458,5 @@ REFERENCE_SQL = {
     "region_day_latency_histogram": REGION_DAY_LATENCY_HISTOGRAM_SQL,
     "region_weekly_metrics": REGION_WEEKLY_METRICS_SQL,
     "region_error_trend": REGION_ERROR_TREND_SQL,
+    "region_latency_slo": REGION_LATENCY_SLO_SQL,
 }
