@@ -51,20 +51,19 @@ def enrich_with_regions(
     Every aggregate row is kept once; unmatched rows get NULL attributes.
     ``strategy``:
 
-    * ``"broadcast"``: broadcast the dimension. Only for a dimension whose size
-      is bounded by construction;
-    * ``"shuffle"``: shuffle both sides on the key (sort-merge join);
-    * ``"auto"``: count at most ``broadcast_row_limit`` raw dimension rows (a
-      scan that stops at the limit); below the limit broadcast, otherwise
-      shuffle. Deduplication only shrinks the dimension, so the bound holds for
-      what is broadcast. AQE may still turn the shuffle join into a broadcast
-      at run time from measured sizes.
+    * ``"auto"`` / ``"broadcast"``: count at most ``broadcast_row_limit`` raw
+      dimension rows (a scan that stops at the limit); below the limit the
+      deduplicated dimension is broadcast, otherwise both sides are shuffled.
+      Deduplication only shrinks the dimension, so the bound holds for what is
+      broadcast, and nothing unchecked is ever broadcast;
+    * ``"shuffle"``: shuffle both sides on the key (sort-merge join). AQE may
+      still turn it into a broadcast at run time from measured sizes.
     """
     if dim is None:
         return add_empty_attributes(agg)
     if strategy not in STRATEGIES:
         raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    if strategy == "auto":
+    if strategy in ("auto", "broadcast"):
         strategy = "broadcast" if dimension_is_small(dim, broadcast_row_limit) else "shuffle"
     if deduplicate:
         dim = dedup_dimension(dim, key)

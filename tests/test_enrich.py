@@ -58,3 +58,15 @@ def test_no_dimension_gives_null_strings(spark):
     out = enrich_with_regions(agg, None)
     assert dict(out.dtypes)["region_tier"] == "string"
     assert out.collect()[0].region_display_name is None
+
+
+def test_broadcast_falls_back_to_shuffle_above_the_limit(spark):
+    dim = spark.range(50).selectExpr("cast(id as string) edge_region", "'t' region_tier", "'n' region_display_name")
+    agg = spark.createDataFrame([("5", "d", 1, 0.0)], AGG)
+    hints = {}
+    for limit in (100, 10):
+        out = enrich_with_regions(agg, dim, strategy="broadcast", broadcast_row_limit=limit)
+        analyzed = out._jdf.queryExecution().analyzed().toString()
+        hints[limit] = [h for h in ("strategy=broadcast", "strategy=merge") if h in analyzed]
+        assert out.collect()[0].region_tier == "t"
+    assert hints == {100: ["strategy=broadcast"], 10: ["strategy=merge"]}
