@@ -76,7 +76,7 @@ def late_row_report(logs: DataFrame) -> DataFrame:
     ts = event_time(F.col("timestamp"))
     staged = logs.where(F.col("dt").isNotNull()).select(
         F.col("dt"),
-        F.datediff(F.to_date(F.col("dt")), utc_date(ts)).alias("lag"),
+        F.datediff(F.col("dt").try_cast("date"), utc_date(ts)).alias("lag"),
     )
     lag = F.col("lag")
     return staged.groupBy("dt").agg(

@@ -257,7 +257,7 @@ def region_weekly_metrics(
 ) -> DataFrame:
     """Region metrics per ISO week (weeks start on Monday), exact percentiles."""
     daily = latency_histogram(norm, GROUP_KEYS, hit_values, error_threshold)
-    week = F.date_trunc("week", F.to_date(F.col("dt"))).cast("date").cast("string")
+    week = F.date_trunc("week", F.col("dt").try_cast("date")).cast("date").cast("string")
     weekly = rollup_histogram(daily, ("edge_region",), "week_start", week)
     out = with_ratios(summarize_histogram(weekly, ("edge_region", "week_start")))
     return out.select(
