@@ -77,3 +77,23 @@ def test_classification_rules(spark):
     assert out == [(True, False), (True, True), (False, False), (False, True), (False, False), (True, False)]
     custom = [(r.is_hit, r.is_error) for r in classify_requests(df, ["HIT"], 500).collect()]
     assert custom == [(True, False), (True, False), (False, False), (False, True), (False, False), (False, False)]
+
+
+def test_typed_logs_in_day_directories(spark, workdir):
+    """Typed logs delivered as dt= directories: dt stays text, and a day range
+    prunes directories instead of reading them."""
+    import os
+
+    from edgepulse.sources.rawlogs import read_typed_logs
+
+    rows = [_row("2025-11-01T10:00:00Z", day="2025-11-01"), _row("2025-11-02T10:00:00Z", day="2025-11-03")]
+    path = os.path.join(workdir, "typed")
+    spark.createDataFrame(rows, TYPED_LOG_SCHEMA).write.partitionBy("dt").parquet(path)
+    everything = read_typed_logs(spark, path)
+    assert dict(everything.dtypes)["dt"] == "string"
+    assert sorted(r.dt for r in everything.collect()) == ["2025-11-01", "2025-11-03"]
+    ranged = read_typed_logs(spark, path, start_day="2025-11-02", end_day="2025-11-05")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan
+    norm = normalize_logs(ranged).collect()
+    assert [(r.dt, r.event_ts.day) for r in norm] == [("2025-11-03", 2)]
