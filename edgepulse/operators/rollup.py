@@ -30,6 +30,7 @@ from edgepulse.functions.measures import (
     is_cache_hit,
     is_error,
 )
+from edgepulse.functions.timeparse import SECONDS_PER_DAY, utc_day
 from edgepulse.schemas import REGION_DAY_SCHEMA, conform
 
 GROUP_KEYS = ("edge_region", "dt")
@@ -282,3 +283,26 @@ def region_latency_slo(norm: DataFrame, objective_ms: int = LATENCY_OBJECTIVE_MS
     return out.withColumn(
         "attainment", F.try_divide(F.col("within_objective").cast("double"), F.col("latency_requests").cast("double"))
     )
+
+
+def region_hourly_peaks(norm: DataFrame) -> DataFrame:
+    """Requests and exact p95 latency per region, UTC event day and hour.
+
+    Hours come from the event time (rows without a readable time are left
+    out), computed arithmetically so the session time zone cannot shift them.
+    Percentiles go through the same histogram plan as the daily metrics.
+    """
+    ts = F.col("event_ts")
+    timed = norm.where(ts.isNotNull()).select(
+        "edge_region",
+        utc_day(ts).alias("event_day"),
+        F.floor(F.pmod(F.unix_seconds(ts), F.lit(SECONDS_PER_DAY)) / 3600).cast("int").alias("hour"),
+        LATENCY,
+        "bytes",
+        "cache_status",
+        "status",
+    )
+    keys = ("edge_region", "event_day", "hour")
+    hist = latency_histogram(timed, keys)
+    out = summarize_histogram(hist, keys, (0.95,), ("latency_p95_ms",))
+    return out.select(*keys, "request_count", "latency_p95_ms")

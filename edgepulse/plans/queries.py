@@ -328,3 +328,8 @@ def region_error_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_latency_slo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of requests per region-day served within the latency objective."""
     return rollup.region_latency_slo(_normalized(spark, tables_dir))
+
+
+def region_hourly_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and p95 latency per region and UTC hour of the event time."""
+    return rollup.region_hourly_peaks(_normalized(spark, tables_dir))

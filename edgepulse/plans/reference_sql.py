@@ -414,6 +414,15 @@ FROM norm GROUP BY edge_region, dt"""
 )
 
 
+REGION_HOURLY_PEAKS_SQL = (
+    _normalized()
+    + """
+SELECT edge_region, strftime(event_ts, '%Y-%m-%d') AS event_day, hour(event_ts)::INTEGER AS hour,
+  count(*)::BIGINT AS request_count, quantile_disc(time_taken_ms, 0.95)::DOUBLE AS latency_p95_ms
+FROM norm WHERE event_ts IS NOT NULL GROUP BY ALL"""
+)
+
+
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
     "normalize_logs": NORMALIZE_LOGS_SQL,
@@ -459,4 +468,5 @@ REFERENCE_SQL = {
     "region_weekly_metrics": REGION_WEEKLY_METRICS_SQL,
     "region_error_trend": REGION_ERROR_TREND_SQL,
     "region_latency_slo": REGION_LATENCY_SLO_SQL,
+    "region_hourly_peaks": REGION_HOURLY_PEAKS_SQL,
 }
