@@ -110,3 +110,12 @@ def test_hot_region_day_is_spread_over_reducers(spark):
     assert max(r.n for r in spread) < 4000 / 3
     hot = [r for r in rollup.region_daily_metrics(logs).collect() if r.edge_region == "hot"][0]
     assert hot.request_count == 4000
+
+
+def test_repeated_requests_count_each_time_and_empty_region_is_a_group(spark):
+    row = ("2025-11-01T00:00:00Z", "", "2025-11-01", 500, 10, 30, "HIT")
+    out = rollup.region_daily_metrics(_logs(spark, [row, row, row])).collect()
+    assert [(r.edge_region, r.request_count, r.bytes_served, r.error_count, r.cache_hit_count) for r in out] == [
+        ("", 3, 30, 3, 3)
+    ]
+    assert (out[0].cache_hit_ratio, out[0].error_rate, out[0].latency_p50_ms) == (1.0, 1.0, 30.0)
