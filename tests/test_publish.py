@@ -62,3 +62,20 @@ def test_day_range_prunes_partitions(spark, workdir):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan
     assert [r.dt for r in scan.collect()] == ["2025-11-05"]
+
+
+def test_sql_over_published_path_prunes_and_orders(spark, workdir):
+    rows = [
+        ("a", "2025-12-01", 10, 1, 5, 0.5, 1, 0.1, 1.0, 2.0, 3.0, 2.0, None, None),
+        ("b", "2025-12-01", 10, 1, 5, 0.5, 3, 0.3, 1.0, 9.0, 9.0, 2.0, None, None),
+        ("", "2025-12-01", 10, 1, 5, 0.5, 2, 0.2, 1.0, 4.0, 5.0, 2.0, None, None),
+        ("a", "2025-12-02", 10, 1, 5, 0.5, 9, 0.9, 1.0, 2.0, 3.0, 2.0, None, None),
+    ]
+    path = os.path.join(workdir, "t")
+    publish_table(spark.createDataFrame(rows, ENRICHED_SCHEMA), path)
+    q = spark.sql(
+        f"SELECT edge_region, dt, cache_hit_ratio, error_rate, latency_p95_ms FROM parquet.`{path}` "
+        "WHERE dt = '2025-12-01' ORDER BY error_rate DESC"
+    )
+    assert [(r.edge_region, r.error_rate) for r in q.collect()] == [("b", 0.3), (None, 0.2), ("a", 0.1)]
+    assert "PartitionFilters: [isnotnull(dt" in q._jdf.queryExecution().executedPlan().toString()
