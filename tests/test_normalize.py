@@ -37,8 +37,8 @@ def test_event_time_forms(spark):
         dt.datetime(2025, 11, 1, 15, 7, 20, tzinfo=utc),
         dt.datetime(2025, 11, 2, 1, 30, 0, tzinfo=utc),
     ]
-    for (ts, day), want in zip(got[:4], expect_ts):
-        assert ts.replace(tzinfo=utc) == want.astimezone(utc).replace(tzinfo=utc) or ts.timestamp() == want.timestamp()
+    for (ts, _), want in zip(got[:4], expect_ts):
+        assert ts.timestamp() == want.timestamp()
     assert got[3][1] == "2025-11-02"
     assert all(ts is None and day is None for ts, day in got[4:])
 
