@@ -95,3 +95,19 @@ def test_day_range_rerun_keeps_other_days(spark, workdir, raw_tree):
     assert after == before
     runs = spark.read.json(os.path.join(workdir, "runs")).collect()
     assert len(runs) == 2
+
+
+def test_run_log_feeds_the_run_history_queries(spark, workdir, raw_tree):
+    from edgepulse.operators.runs import latest_run_per_output, run_health_checks, run_history_table
+    from edgepulse.sources.tables import read_run_history
+
+    first = run_daily_job(spark, _config(workdir, raw_tree, run_id="20251101T000000Z-00000001"))
+    second = run_daily_job(spark, _config(workdir, raw_tree, run_id="20251102T000000Z-00000002"))
+    history = read_run_history(spark, os.path.join(workdir, "runs"), fmt="json")
+    table = run_history_table(history).collect()
+    assert sorted(r.run_id for r in table) == [first.run_id, second.run_id]
+    assert all(r.started_ts is not None and r.finished_ts >= r.started_ts for r in table)
+    latest = latest_run_per_output(history).collect()
+    assert [(r.output_path, r.rows_read) for r in latest] == [(os.path.join(workdir, "out"), 5)]
+    flagged = {r.run_id: (r.count_mismatch, r.has_corrupt) for r in run_health_checks(history).collect()}
+    assert flagged == {first.run_id: (False, True), second.run_id: (False, True)}
