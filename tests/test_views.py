@@ -17,7 +17,9 @@ def test_views_answer_sql_like_the_queries(spark, data_dir):
     direct = queries.region_daily_metrics(spark, tables).where(f"dt = '{day}'").collect()
     assert sorted(via_sql) == sorted(direct) and via_sql
     plan = spark.sql(f"SELECT * FROM region_daily_metrics WHERE dt = '{day}'")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    # The day filter passes both aggregations and the window and reaches the scan.
+    assert "DataFilters: [isnotnull(edge_region" in scan and "coalesce(dt" in scan
 
 
 def test_only_read_only_queries_become_views(spark, data_dir):
