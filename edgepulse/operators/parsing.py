@@ -7,10 +7,11 @@ directory day), plus any identifying columns such as ``file_name`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgepulse.functions.jsonlines import parse_struct, parsed_fields, text_screen
+from edgepulse.functions.selection import keep_rows
 from edgepulse.schemas import LOG_FIELD_NAMES
 
 _PARSED = "__parsed"
@@ -23,17 +24,6 @@ def _with_parse(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, di
     return staged, parsed_fields(line, F.col(_PARSED), F.col(_SCREEN))
 
 
-def keep_rows(staged: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
-    """``columns`` of the rows where ``keep`` is true, parsing each line once.
-
-    A plain filter on a parsed value is pushed below the parse by Catalyst,
-    which then decodes every line again inside the filter. Generating zero or
-    one row per line (``inline`` of a NULL or one-element array) keeps the row
-    selection in the same pass as the parse.
-    """
-    return staged.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
-
-
 def _id_columns(lines: DataFrame, line_col: str) -> list[str]:
     return [c for c in lines.columns if c not in (line_col, "dt")]
 

@@ -30,6 +30,7 @@ from edgepulse.functions.measures import (
     is_cache_hit,
     is_error,
 )
+from edgepulse.functions.selection import keep_rows
 from edgepulse.functions.timeparse import SECONDS_PER_DAY, utc_day
 from edgepulse.schemas import REGION_DAY_SCHEMA, conform
 
@@ -293,14 +294,18 @@ def region_hourly_peaks(norm: DataFrame) -> DataFrame:
     Percentiles go through the same histogram plan as the daily metrics.
     """
     ts = F.col("event_ts")
-    timed = norm.where(ts.isNotNull()).select(
-        "edge_region",
-        utc_day(ts).alias("event_day"),
-        F.floor(F.pmod(F.unix_seconds(ts), F.lit(SECONDS_PER_DAY)) / 3600).cast("int").alias("hour"),
-        LATENCY,
-        "bytes",
-        "cache_status",
-        "status",
+    timed = keep_rows(
+        norm,
+        ts.isNotNull(),
+        [
+            F.col("edge_region"),
+            utc_day(ts).alias("event_day"),
+            F.floor(F.pmod(F.unix_seconds(ts), F.lit(SECONDS_PER_DAY)) / 3600).cast("int").alias("hour"),
+            F.col(LATENCY),
+            F.col("bytes"),
+            F.col("cache_status"),
+            F.col("status"),
+        ],
     )
     keys = ("edge_region", "event_day", "hour")
     hist = latency_histogram(timed, keys)

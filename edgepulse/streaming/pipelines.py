@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from edgepulse.functions.measures import DEFAULT_ERROR_THRESHOLD, DEFAULT_HIT_VALUES
+from edgepulse.functions.selection import keep_rows
 from edgepulse.functions.timeparse import utc_day
 from edgepulse.operators import parsing
 from edgepulse.operators.enrich import enrich_with_regions
@@ -233,7 +234,8 @@ def closed_day_histogram(logs: DataFrame, watermark: str, hit_values, error_thre
     Rows whose event time is older than the watermark are dropped; rows with
     no readable event time cannot be placed on a day and are dropped too.
     """
-    norm = normalize_logs(logs).where(F.col("event_ts").isNotNull())
+    parsed = normalize_logs(logs)
+    norm = keep_rows(parsed, F.col("event_ts").isNotNull(), [F.col(c) for c in parsed.columns])
     timed = norm.withWatermark("event_ts", watermark).withColumn("day", F.window("event_ts", "1 day"))
     hist = latency_histogram(timed.drop("dt"), ("edge_region", "day"), hit_values, error_threshold)
     return hist.withColumn("dt", utc_day(F.col("day.start"))).drop("day")
