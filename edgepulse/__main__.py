@@ -28,6 +28,8 @@ def parse_args(argv: list[str]) -> DailyJobConfig:
     p.add_argument("--write-tasks", type=int, default=8)
     p.add_argument("--error-threshold", type=int, default=400)
     p.add_argument("--hit-value", action="append", help="cache status counted as a hit (repeatable)")
+    p.add_argument("--on-corrupt", choices=("drop", "keep"), default="drop",
+                   help="keep: count JSON objects with mistyped fields (set to NULL) in the metrics")
     a = p.parse_args(argv)
     kw = {}
     if a.hit_value:
@@ -44,6 +46,7 @@ def parse_args(argv: list[str]) -> DailyJobConfig:
         end_day=a.end_day,
         write_tasks=a.write_tasks,
         error_threshold=a.error_threshold,
+        on_corrupt=a.on_corrupt,
         **kw,
     )
 

@@ -5,7 +5,7 @@ Plan (one scan of the raw logs per run):
 
 1. validate the configuration before any Spark work;
 2. read raw JSON Lines (or a typed format) and parse every non-blank line;
-3. one aggregation keyed by (corrupt, edge_region, dt, latency) yields a small
+3. one aggregation keyed by (line kind, edge_region, dt, latency) yields a small
    histogram holding everything the run needs: the corrupt-line count, the
    region-day metrics and the whole-input health figures. It is persisted,
    because both the table write and the run record read it;
@@ -48,7 +48,9 @@ class DailyJobConfig:
     """Parameters of one run. Paths are URIs any Hadoop file system accepts.
 
     ``start_day``/``end_day`` restrict the run to those directory days and
-    switch the write to dynamic overwrite. ``run_id``, ``started_at`` and
+    switch the write to dynamic overwrite. ``on_corrupt="keep"`` counts lines
+    that are one JSON object with mistyped fields (those fields NULL) in the
+    metrics; they are still reported as corrupt. ``run_id``, ``started_at`` and
     ``finished_at`` pin the run identity and times (for replays and backfills);
     by default they come from the clock.
     """
@@ -68,6 +70,7 @@ class DailyJobConfig:
     overwrite: str | None = None
     error_threshold: int = DEFAULT_ERROR_THRESHOLD
     hit_values: Sequence[str] = field(default=DEFAULT_HIT_VALUES)
+    on_corrupt: str = "drop"
     join_strategy: str = "auto"
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT
     run_id: str | None = None
@@ -83,6 +86,8 @@ class DailyJobConfig:
             raise ValueError("metrics_path is required when metrics are enabled")
         if (self.start_day is None) != (self.end_day is None):
             raise ValueError("give both start_day and end_day, or neither")
+        if self.on_corrupt not in ON_CORRUPT:
+            raise ValueError(f"on_corrupt must be one of {ON_CORRUPT}, not {self.on_corrupt!r}")
 
     @property
     def overwrite_mode(self) -> str:
@@ -106,14 +111,24 @@ def new_run_id(now: _dt.datetime | None = None) -> str:
     return f"{now.strftime('%Y%m%dT%H%M%SZ')}-{uuid.uuid4().hex[:8]}"
 
 
+# Kinds of non-blank lines, the first key of the run histogram.
+VALID, PARTIAL, BROKEN = 0, 1, 2
+ON_CORRUPT = ("drop", "keep")
+
+
 def prepare_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank raw lines to the columns the histogram needs, with a flag."""
+    """Non-blank raw lines to the columns the histogram needs, with their kind.
+
+    ``kind`` is VALID, PARTIAL (one JSON object with mistyped fields, which are
+    NULL here) or BROKEN (anything else).
+    """
     line = F.col("line")
     staged = lines.withColumns({"__parsed": parse_struct(line), "__screen": text_screen(line)})
     p = parsed_fields(line, F.col("__parsed"), F.col("__screen"))
     f = p["fields"]
+    kind = F.when(~p["corrupt"], F.lit(VALID)).when(p["object"], F.lit(PARTIAL)).otherwise(F.lit(BROKEN))
     return staged.where(~p["blank"]).select(
-        p["corrupt"].alias("corrupt"),
+        kind.alias("kind"),
         f["edge_region"].alias("edge_region"),
         f["timestamp"].alias("timestamp"),
         F.col("dt").alias("dir_dt"),
@@ -126,7 +141,7 @@ def prepare_lines(lines: DataFrame) -> DataFrame:
 
 def prepare_typed(logs: DataFrame) -> DataFrame:
     return logs.select(
-        F.lit(False).alias("corrupt"),
+        F.lit(VALID).alias("kind"),
         "edge_region",
         "timestamp",
         F.col("dt").alias("dir_dt"),
@@ -138,14 +153,14 @@ def prepare_typed(logs: DataFrame) -> DataFrame:
 
 
 def run_histogram(prepared: DataFrame, hit_values: Sequence[str], error_threshold: int) -> DataFrame:
-    """Counts per (corrupt, edge_region, dt, latency) over all non-blank input.
+    """Counts per (kind, edge_region, dt, latency) over all non-blank input.
 
-    Corrupt lines fall in a bucket of their own (all fields NULL). The key
-    includes the latency, so a hot region-day is spread over many reducers.
+    Corrupt lines fall in buckets of their own. The key includes the latency,
+    so a hot region-day is spread over many reducers.
     """
     ts = event_time(F.col("timestamp"))
     staged = prepared.select(
-        "corrupt",
+        "kind",
         "edge_region",
         day_key(F.col("dir_dt"), ts).alias("dt"),
         LATENCY,
@@ -153,7 +168,7 @@ def run_histogram(prepared: DataFrame, hit_values: Sequence[str], error_threshol
         is_cache_hit(F.col("cache_status"), hit_values).alias("hit"),
         is_error(F.col("status"), error_threshold).alias("err"),
     )
-    return staged.groupBy("corrupt", *GROUP_KEYS, LATENCY).agg(
+    return staged.groupBy("kind", *GROUP_KEYS, LATENCY).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum("bytes").alias("bytes_sum"),
         F.count_if(F.col("hit")).alias("hits"),
@@ -161,9 +176,14 @@ def run_histogram(prepared: DataFrame, hit_values: Sequence[str], error_threshol
     )
 
 
-def valid_histogram(hist: DataFrame) -> DataFrame:
-    """Valid rows with a region: what the normalized log would aggregate to."""
-    return hist.where(~F.col("corrupt") & F.col("edge_region").isNotNull()).drop("corrupt")
+def valid_histogram(hist: DataFrame, on_corrupt: str = "drop") -> DataFrame:
+    """Rows with a region that count in the metrics: what the normalized log
+    would aggregate to. ``on_corrupt="keep"`` also counts partly valid objects,
+    with their mistyped fields NULL."""
+    if on_corrupt not in ON_CORRUPT:
+        raise ValueError(f"on_corrupt must be one of {ON_CORRUPT}, not {on_corrupt!r}")
+    kinds = [VALID] if on_corrupt == "drop" else [VALID, PARTIAL]
+    return hist.where(F.col("kind").isin(kinds) & F.col("edge_region").isNotNull()).drop("kind")
 
 
 def _iso(ts: _dt.datetime) -> str:
@@ -186,7 +206,7 @@ def run_daily_job(spark: SparkSession, config: DailyJobConfig) -> DailyJobResult
     hist = run_histogram(prepared, config.hit_values, config.error_threshold)
     hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        valid = valid_histogram(hist)
+        valid = valid_histogram(hist, config.on_corrupt)
         metrics = conform(with_ratios(summarize_histogram(valid, GROUP_KEYS)), REGION_DAY_SCHEMA)
         metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -211,6 +231,7 @@ def run_daily_job(spark: SparkSession, config: DailyJobConfig) -> DailyJobResult
                 hist,
                 metrics,
                 run_id=run_id,
+                on_corrupt=config.on_corrupt,
                 started_at=config.started_at or _iso(started),
                 finished_at=config.finished_at or _iso(finished),
                 duration_seconds=round((finished - started).total_seconds(), 3),
@@ -232,6 +253,7 @@ def build_run_record(
     hist: DataFrame,
     metrics: DataFrame,
     run_id: str,
+    on_corrupt: str = "drop",
     started_at: str | None = None,
     finished_at: str | None = None,
     duration_seconds: float | None = None,
@@ -242,13 +264,16 @@ def build_run_record(
     """The one-row run record from the run histogram and the region-day rows.
 
     ``rows_read``: normalized rows; ``rows_written``: sum of request counts;
-    ``output_rows``: region-day rows; ``corrupt_rows``: corrupt lines;
+    ``output_rows``: region-day rows; ``corrupt_rows``: corrupt lines (kept
+    or not);
     ``distinct_regions``: distinct non-null regions of the aggregate.
     """
     corrupt = hist.agg(
-        F.coalesce(F.sum(F.when(F.col("corrupt"), F.col("requests"))), F.lit(0)).cast("long").alias("corrupt_rows")
+        F.coalesce(F.sum(F.when(F.col("kind") != F.lit(VALID), F.col("requests"))), F.lit(0))
+        .cast("long")
+        .alias("corrupt_rows")
     )
-    health = health_from_histogram(valid_histogram(hist))
+    health = health_from_histogram(valid_histogram(hist, on_corrupt))
     summary = aggregate_summary(metrics).select(
         F.col("requests_represented").alias("rows_written"), "output_rows", "distinct_regions"
     )

@@ -111,3 +111,32 @@ def test_run_log_feeds_the_run_history_queries(spark, workdir, raw_tree):
     assert [(r.output_path, r.rows_read) for r in latest] == [(os.path.join(workdir, "out"), 5)]
     flagged = {r.run_id: (r.count_mismatch, r.has_corrupt) for r in run_health_checks(history).collect()}
     assert flagged == {first.run_id: (False, True), second.run_id: (False, True)}
+
+
+def test_keep_mode_counts_partial_objects(spark, workdir, raw_tree):
+    result = run_daily_job(spark, _config(workdir, raw_tree, on_corrupt="keep"))
+    rows = {(r.edge_region, r.dt): r for r in read_published(spark, result.output_path).collect()}
+    eu = rows[("eu-1", "2025-11-01")]
+    assert (eu.request_count, eu.latency_p95_ms) == (3, 120.0)
+    rec = result.record
+    assert (rec.rows_read, rec.rows_written, rec.corrupt_rows) == (6, 6, 2)
+    with pytest.raises(ValueError):
+        DailyJobConfig(input_path="i", output_path="o", metrics_path="m", on_corrupt="ignore").validate()
+
+
+def test_keep_mode_matches_partial_parse_of_the_tables(spark, data_dir):
+    from edgepulse.operators import normalize, parsing, rollup
+    from edgepulse.plans.daily import prepare_lines, run_histogram, valid_histogram
+
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "log_lines.parquet")).select("line", "dt")
+    hist = run_histogram(prepare_lines(lines), ("HIT", "TCP_HIT", "TCP_MEM_HIT"), 400)
+    via_job = rollup.with_ratios(rollup.summarize_histogram(valid_histogram(hist, "keep"))).select(
+        "edge_region", "dt", "request_count", "bytes_served", "cache_hit_count", "error_count", "latency_p95_ms"
+    )
+    direct = rollup.region_daily_metrics(normalize.normalize_logs(parsing.partial_log_lines(lines).drop("partial"))).select(
+        "edge_region", "dt", "request_count", "bytes_served", "cache_hit_count", "error_count", "latency_p95_ms"
+    )
+    assert sorted(via_job.collect()) == sorted(direct.collect())
+    drop = valid_histogram(hist, "drop").agg({"requests": "sum"}).first()[0]
+    keep = valid_histogram(hist, "keep").agg({"requests": "sum"}).first()[0]
+    assert keep > drop

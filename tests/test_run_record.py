@@ -56,7 +56,8 @@ def test_job_histogram_scans_raw_logs_once(spark, workdir):
 
 def test_command_line_arguments():
     cfg = parse_args(["--input", "in", "--output", "out", "--no-metrics", "--start-day", "2025-11-01",
-                      "--end-day", "2025-11-02", "--hit-value", "HIT", "--error-threshold", "500"])
+                      "--end-day", "2025-11-02", "--hit-value", "HIT", "--error-threshold", "500", "--on-corrupt", "keep"])
+    assert cfg.on_corrupt == "keep"
     assert (cfg.input_path, cfg.output_path, cfg.metrics_enabled) == ("in", "out", False)
     assert cfg.overwrite_mode == "dynamic" and cfg.hit_values == ("HIT",) and cfg.error_threshold == 500
     cfg.validate()
