@@ -144,7 +144,9 @@ def run_histogram_stream(
     """Maintain the (edge_region, dt, latency) histogram of a log stream.
 
     The counts live in Spark's checkpointed state store (update mode); each
-    batch appends the changed keys' new totals under ``batch_id=<n>``.
+    batch appends the changed keys' new totals under ``batch_id=<n>``. The
+    number of state partitions is fixed by ``spark.sql.shuffle.partitions`` when
+    the checkpoint is first created, so size it for the stream's lifetime.
     """
     logs = read_stream(spark, source_path, TYPED_LOG_SCHEMA, fmt, max_files_per_trigger)
     hist = latency_histogram(normalize_logs(logs), GROUP_KEYS, hit_values, error_threshold)
