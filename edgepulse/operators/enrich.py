@@ -13,14 +13,18 @@ BROADCAST_ROW_LIMIT = 10000
 STRATEGIES = ("auto", "broadcast", "shuffle")
 
 
-def dedup_dimension(dim: DataFrame, key: str = "edge_region", attributes=DIMENSION_ATTRIBUTES) -> DataFrame:
+def dedup_dimension(dim: DataFrame, key: str = "edge_region", attributes=None) -> DataFrame:
     """One row per exact key, keeping the greatest attribute tuple.
 
-    Tuples compare attribute by attribute, NULL lowest, text in code-point
-    order (Spark compares strings as UTF-8 bytes), so the survivor does not
-    depend on file order. Map-side partial aggregation keeps a repeated key
-    cheap however often it repeats.
+    ``attributes`` defaults to every column but the key, in the dimension's
+    order (``region_tier``, ``region_display_name`` for the standard schema),
+    so extra dimension columns are carried through. Tuples compare attribute by
+    attribute, NULL lowest, text in code-point order (Spark compares strings as
+    UTF-8 bytes), so the survivor does not depend on file order. Map-side
+    partial aggregation keeps a repeated key cheap however often it repeats.
     """
+    if attributes is None:
+        attributes = [c for c in dim.columns if c != key]
     best = F.max(F.struct(*[F.col(a) for a in attributes])).alias("__best")
     return dim.groupBy(key).agg(best).select(key, *[F.col(f"__best.{a}").alias(a) for a in attributes])
 

@@ -70,3 +70,15 @@ def test_broadcast_falls_back_to_shuffle_above_the_limit(spark):
         hints[limit] = [h for h in ("strategy=broadcast", "strategy=merge") if h in analyzed]
         assert out.collect()[0].region_tier == "t"
     assert hints == {100: ["strategy=broadcast"], 10: ["strategy=merge"]}
+
+
+def test_extra_dimension_columns_are_carried(spark):
+    dim = spark.createDataFrame(
+        [("a", "primary", "A", "eu"), ("a", "primary", "A", "us"), ("b", None, None, None)],
+        "edge_region string, region_tier string, region_display_name string, continent string",
+    )
+    agg = spark.createDataFrame([("a", "d", 1, 0.5), ("c", "d", 2, 0.0)], AGG)
+    out = enrich_with_regions(agg, dim)
+    assert out.columns == [*agg.columns, "region_tier", "region_display_name", "continent"]
+    got = {r.edge_region: (r.region_tier, r.continent) for r in out.collect()}
+    assert got == {"a": ("primary", "us"), "c": (None, None)}
