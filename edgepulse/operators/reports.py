@@ -144,3 +144,47 @@ def region_error_trend(published: DataFrame) -> DataFrame:
         "latency_p95_ms",
         (F.col("latency_p95_ms") - prev_p95).alias("latency_p95_change_ms"),
     )
+
+
+# Content classes of a request, from the lower-cased uri path (query string
+# removed), checked in this order; anything else is "other".
+URI_CLASS_SUFFIXES = (
+    ("playlist", (".m3u8", ".mpd")),
+    ("segment", (".ts", ".m4s", ".mp4", ".aac")),
+    ("image", (".jpg", ".jpeg", ".png", ".webp", ".gif")),
+)
+HEALTH_CHECK_PATH = "/healthz"
+
+
+def uri_class(uri):
+    """Content class of a uri: playlist, segment, image, health or other."""
+    path = F.lower(F.split(uri, r"\?", 2).getItem(0))
+    expr = F.when(path == F.lit(HEALTH_CHECK_PATH), F.lit("health"))
+    for name, suffixes in URI_CLASS_SUFFIXES:
+        cond = F.lit(False)
+        for suffix in suffixes:
+            cond = cond | F.endswith(path, F.lit(suffix))
+        expr = expr.when(cond, F.lit(name))
+    return expr.otherwise(F.lit("other"))
+
+
+def cache_efficiency_by_uri_class(norm: DataFrame, hit_values: Iterable[str] = DEFAULT_HIT_VALUES) -> DataFrame:
+    """Per region, day and content class: requests, hits, hit ratio and bytes.
+
+    One partial aggregation; a hot uri (a popular playlist) is pre-aggregated
+    map-side like any other key.
+    """
+    out = norm.groupBy("edge_region", "dt", uri_class(F.col("uri")).alias("uri_class")).agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count_if(hit_flag(F.col("cache_status"), hit_values)).alias("cache_hit_count"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes_served"),
+    )
+    return out.select(
+        "edge_region",
+        "dt",
+        "uri_class",
+        "request_count",
+        "cache_hit_count",
+        (F.col("cache_hit_count") / F.col("request_count")).alias("cache_hit_ratio"),
+        "bytes_served",
+    )

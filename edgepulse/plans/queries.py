@@ -333,3 +333,8 @@ def region_latency_slo(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_hourly_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and p95 latency per region and UTC hour of the event time."""
     return rollup.region_hourly_peaks(_normalized(spark, tables_dir))
+
+
+def cache_efficiency_by_uri_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit ratio and bytes per region, day and content class (playlist, segment, image, health, other)."""
+    return reports.cache_efficiency_by_uri_class(_normalized(spark, tables_dir))

@@ -423,6 +423,25 @@ FROM norm WHERE event_ts IS NOT NULL GROUP BY ALL"""
 )
 
 
+CACHE_EFFICIENCY_BY_URI_CLASS_SQL = (
+    _normalized()
+    + f""", classed AS (
+  SELECT *, CASE
+    WHEN p = '/healthz' THEN 'health'
+    WHEN p LIKE '%.m3u8' OR p LIKE '%.mpd' THEN 'playlist'
+    WHEN p LIKE '%.ts' OR p LIKE '%.m4s' OR p LIKE '%.mp4' OR p LIKE '%.aac' THEN 'segment'
+    WHEN p LIKE '%.jpg' OR p LIKE '%.jpeg' OR p LIKE '%.png' OR p LIKE '%.webp' OR p LIKE '%.gif' THEN 'image'
+    ELSE 'other' END AS uri_class
+  FROM (SELECT *, lower(split_part(uri, '?', 1)) AS p FROM norm)
+)
+SELECT edge_region, dt, uri_class, count(*)::BIGINT AS request_count,
+  count(*) FILTER (WHERE {_HIT.format(hits=_DEFAULT_HITS)})::BIGINT AS cache_hit_count,
+  (count(*) FILTER (WHERE {_HIT.format(hits=_DEFAULT_HITS)}))::DOUBLE / count(*) AS cache_hit_ratio,
+  coalesce(sum(bytes), 0)::BIGINT AS bytes_served
+FROM classed GROUP BY edge_region, dt, uri_class"""
+)
+
+
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
     "normalize_logs": NORMALIZE_LOGS_SQL,
@@ -469,4 +488,5 @@ REFERENCE_SQL = {
     "region_error_trend": REGION_ERROR_TREND_SQL,
     "region_latency_slo": REGION_LATENCY_SLO_SQL,
     "region_hourly_peaks": REGION_HOURLY_PEAKS_SQL,
+    "cache_efficiency_by_uri_class": CACHE_EFFICIENCY_BY_URI_CLASS_SQL,
 }

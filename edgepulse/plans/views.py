@@ -26,6 +26,7 @@ VIEW_QUERIES = (
     "late_row_report",
     "classify_requests",
     "cache_status_profile",
+    "cache_efficiency_by_uri_class",
     "dedup_requests",
     "duplicate_request_ids",
     "region_daily_traffic",
