@@ -188,3 +188,27 @@ def cache_efficiency_by_uri_class(norm: DataFrame, hit_values: Iterable[str] = D
         (F.col("cache_hit_count") / F.col("request_count")).alias("cache_hit_ratio"),
         "bytes_served",
     )
+
+
+def health_check_traffic(norm: DataFrame) -> DataFrame:
+    """Per region and day: all requests, health-check requests, the distinct
+    clients issuing them, and their share of the traffic.
+
+    Separates monitoring traffic from viewers before reading hit ratios or
+    latency. Distinct clients are counted with a partial aggregation on
+    (region, day, client) first, so a region-day with many clients never lands
+    whole on one task.
+    """
+    health = uri_class(F.col("uri")) == F.lit("health")
+    per_client = norm.groupBy("edge_region", "dt", "client_ip").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(health).alias("health_requests"),
+    )
+    out = per_client.groupBy("edge_region", "dt").agg(
+        F.sum("requests").alias("request_count"),
+        F.sum("health_requests").alias("health_check_requests"),
+        F.count_if((F.col("health_requests") > 0) & F.col("client_ip").isNotNull()).alias("health_check_clients"),
+    )
+    return out.withColumn(
+        "health_check_share", F.col("health_check_requests").cast("double") / F.col("request_count").cast("double")
+    )

@@ -338,3 +338,8 @@ def region_hourly_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cache_efficiency_by_uri_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit ratio and bytes per region, day and content class (playlist, segment, image, health, other)."""
     return reports.cache_efficiency_by_uri_class(_normalized(spark, tables_dir))
+
+
+def health_check_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health-check requests, their clients and share of traffic per region and day."""
+    return reports.health_check_traffic(_normalized(spark, tables_dir))

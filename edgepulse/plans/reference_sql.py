@@ -442,6 +442,17 @@ FROM classed GROUP BY edge_region, dt, uri_class"""
 )
 
 
+HEALTH_CHECK_TRAFFIC_SQL = (
+    _normalized()
+    + """, h AS (SELECT *, lower(split_part(uri, '?', 1)) = '/healthz' AS is_health FROM norm)
+SELECT edge_region, dt, count(*)::BIGINT AS request_count,
+  count(*) FILTER (WHERE is_health)::BIGINT AS health_check_requests,
+  count(DISTINCT client_ip) FILTER (WHERE is_health)::BIGINT AS health_check_clients,
+  (count(*) FILTER (WHERE is_health))::DOUBLE / count(*) AS health_check_share
+FROM h GROUP BY edge_region, dt"""
+)
+
+
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
     "normalize_logs": NORMALIZE_LOGS_SQL,
@@ -489,4 +500,5 @@ REFERENCE_SQL = {
     "region_latency_slo": REGION_LATENCY_SLO_SQL,
     "region_hourly_peaks": REGION_HOURLY_PEAKS_SQL,
     "cache_efficiency_by_uri_class": CACHE_EFFICIENCY_BY_URI_CLASS_SQL,
+    "health_check_traffic": HEALTH_CHECK_TRAFFIC_SQL,
 }

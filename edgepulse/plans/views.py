@@ -27,6 +27,7 @@ VIEW_QUERIES = (
     "classify_requests",
     "cache_status_profile",
     "cache_efficiency_by_uri_class",
+    "health_check_traffic",
     "dedup_requests",
     "duplicate_request_ids",
     "region_daily_traffic",
