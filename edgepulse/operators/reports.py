@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgepulse.functions.measures import DEFAULT_HIT_VALUES, hit_flag
+from edgepulse.functions.measures import DEFAULT_ERROR_THRESHOLD, DEFAULT_HIT_VALUES, error_flag, hit_flag
 from edgepulse.functions.timeparse import event_time, utc_date
 from edgepulse.schemas import NORMALIZED_COLUMNS, TYPED_LOG_SCHEMA
 
@@ -212,3 +212,14 @@ def health_check_traffic(norm: DataFrame) -> DataFrame:
     return out.withColumn(
         "health_check_share", F.col("health_check_requests").cast("double") / F.col("request_count").cast("double")
     )
+
+
+def region_method_mix(norm: DataFrame, error_threshold: int = DEFAULT_ERROR_THRESHOLD) -> DataFrame:
+    """Requests, bytes, errors and error rate per region, day and HTTP method
+    (exact text, NULL its own group), to spot unusual methods at the edge."""
+    out = norm.groupBy("edge_region", "dt", "method").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes_served"),
+        F.count_if(error_flag(F.col("status"), error_threshold)).alias("error_count"),
+    )
+    return out.withColumn("error_rate", F.col("error_count").cast("double") / F.col("request_count").cast("double"))

@@ -343,3 +343,8 @@ def cache_efficiency_by_uri_class(spark: SparkSession, tables_dir: str) -> DataF
 def health_check_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Health-check requests, their clients and share of traffic per region and day."""
     return reports.health_check_traffic(_normalized(spark, tables_dir))
+
+
+def region_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, bytes and error rate per region, day and HTTP method."""
+    return reports.region_method_mix(_normalized(spark, tables_dir))

@@ -453,6 +453,16 @@ FROM h GROUP BY edge_region, dt"""
 )
 
 
+REGION_METHOD_MIX_SQL = (
+    _normalized()
+    + """
+SELECT edge_region, dt, method, count(*)::BIGINT AS request_count, coalesce(sum(bytes), 0)::BIGINT AS bytes_served,
+  count(*) FILTER (WHERE status >= 400)::BIGINT AS error_count,
+  (count(*) FILTER (WHERE status >= 400))::DOUBLE / count(*) AS error_rate
+FROM norm GROUP BY edge_region, dt, method"""
+)
+
+
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
     "normalize_logs": NORMALIZE_LOGS_SQL,
@@ -501,4 +511,5 @@ REFERENCE_SQL = {
     "region_hourly_peaks": REGION_HOURLY_PEAKS_SQL,
     "cache_efficiency_by_uri_class": CACHE_EFFICIENCY_BY_URI_CLASS_SQL,
     "health_check_traffic": HEALTH_CHECK_TRAFFIC_SQL,
+    "region_method_mix": REGION_METHOD_MIX_SQL,
 }

@@ -28,6 +28,7 @@ VIEW_QUERIES = (
     "cache_status_profile",
     "cache_efficiency_by_uri_class",
     "health_check_traffic",
+    "region_method_mix",
     "dedup_requests",
     "duplicate_request_ids",
     "region_daily_traffic",
