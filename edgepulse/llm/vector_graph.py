@@ -1,0 +1,127 @@
+"""A hierarchical navigable small-world graph over unit vectors, searched in batches.
+
+Every vector is on the bottom layer and each higher layer keeps a random 1/16 of
+the one below. A search walks greedily down the layers and then expands a beam on
+the bottom layer; many queries advance together as numpy arrays.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DEGREE = 16
+THINNING = 16
+
+
+def _diverse(similar: np.ndarray, vectors: np.ndarray, degree: int) -> np.ndarray:
+    """Choose links from ranked candidates: skip one that is closer to an earlier link than to the vector itself."""
+    rows, wide = similar.shape
+    chosen = np.full((rows, degree), -1, np.int32)
+    count = np.zeros(rows, np.int64)
+    own = np.arange(rows)
+    to_self = np.einsum("nd,nkd->nk", vectors, vectors[similar])
+    for k in range(wide):
+        at = similar[:, k]
+        links = vectors[np.maximum(chosen, 0)]
+        near = np.einsum("nd,nkd->nk", vectors[at], links)
+        near[chosen < 0] = -2
+        good = (near.max(axis=1) <= to_self[:, k]) & (count < degree) & (at != own)
+        chosen[own[good], count[good]] = at[good]
+        count[good] += 1
+    # Free places go to the nearest ones that were skipped.
+    for k in range(wide):
+        at = similar[:, k]
+        free = (count < degree) & (at != own) & ~(chosen == at[:, None]).any(axis=1)
+        chosen[own[free], count[free]] = at[free]
+        count[free] += 1
+    return chosen
+
+
+class Graph:
+    """Layers of links between ``vectors`` (float32, unit length), top layer last."""
+
+    def __init__(self, vectors: np.ndarray, degree: int = DEGREE, seed: int = 7):
+        self.vectors = vectors
+        self.layers: list[tuple[np.ndarray, np.ndarray]] = []
+        random = np.random.default_rng(seed)
+        members = np.arange(len(vectors))
+        while True:
+            self.layers.append((members, self._links(members, degree)))
+            if len(members) <= degree:
+                break
+            members = np.sort(random.choice(members, max(1, len(members) // THINNING), replace=False))
+
+    def _links(self, members: np.ndarray, degree: int) -> np.ndarray:
+        """Links among the members of a layer, as positions in ``vectors``; -1 pads."""
+        own = self.vectors[members]
+        wide = min(2 * degree, len(members))
+        ranked = np.empty((len(members), wide), np.int64)
+        for at in range(0, len(members), 1024):
+            products = own[at : at + 1024] @ own.T
+            best = np.argpartition(-products, wide - 1, axis=1)[:, :wide]
+            order = np.argsort(-np.take_along_axis(products, best, axis=1), axis=1, kind="stable")
+            ranked[at : at + 1024] = np.take_along_axis(best, order, axis=1)
+        out = _diverse(ranked, own, degree)
+        # Links run both ways: the reverse links that fit are added beside the forward ones.
+        back = np.full_like(out, -1)
+        source = np.repeat(np.arange(len(members)), degree)
+        target = out.ravel()
+        source, target = source[target >= 0], target[target >= 0]
+        order = np.argsort(target, kind="stable")
+        source, target = source[order], target[order]
+        place = np.arange(len(target)) - np.searchsorted(target, target)
+        fits = place < degree
+        back[target[fits], place[fits]] = source[fits]
+        local = np.concatenate((out, back), axis=1)
+        return np.where(local >= 0, members[local], -1)
+
+    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``beam`` nearest vectors found for each query: positions (-1 pads) and similarities."""
+        rows = np.arange(len(queries))
+        at = np.full(len(queries), self.layers[-1][0][0])
+        best = np.einsum("nd,nd->n", queries, self.vectors[at])
+        for members, links in self.layers[:0:-1]:
+            moving = rows
+            while len(moving):
+                near = links[np.searchsorted(members, at[moving])]
+                products = np.einsum("nd,nkd->nk", queries[moving], self.vectors[near])
+                products[near < 0] = -2
+                k = products.argmax(axis=1)
+                top = products[np.arange(len(moving)), k]
+                better = top > best[moving]
+                at[moving[better]] = near[better, k[better]]
+                best[moving[better]] = top[better]
+                moving = moving[better]
+        links = self.layers[0][1]
+        beam = min(beam, len(self.vectors))
+        found = np.full((len(queries), beam), -1)
+        score = np.full((len(queries), beam), -2, np.float32)
+        open_ = np.zeros((len(queries), beam), bool)
+        found[:, 0], score[:, 0], open_[:, 0] = at, best, True
+        seen = np.zeros((len(queries), len(self.vectors)), bool)
+        seen[rows, at] = True
+        active = rows
+        while len(active):
+            k = np.where(open_[active], score[active], -3).argmax(axis=1)
+            going = open_[active, k]
+            active, k = active[going], k[going]
+            if not len(active):
+                break
+            open_[active, k] = False
+            near = links[found[active, k]]
+            fresh = (near >= 0) & ~seen[active[:, None], near]
+            # The same vector can be both a forward and a reverse link.
+            order = np.sort(np.where(fresh, near, -1), axis=1)
+            order[:, 1:][order[:, 1:] == order[:, :-1]] = -1
+            near, fresh = order, order >= 0
+            seen[np.repeat(active, fresh.sum(axis=1)), near[fresh]] = True
+            products = np.einsum("nd,nkd->nk", queries[active], self.vectors[near])
+            products[~fresh] = -2
+            all_score = np.concatenate((score[active], products), axis=1)
+            keep = np.argpartition(-all_score, beam - 1, axis=1)[:, :beam]
+            score[active] = np.take_along_axis(all_score, keep, axis=1)
+            found[active] = np.take_along_axis(np.concatenate((found[active], near), axis=1), keep, axis=1)
+            more = np.concatenate((open_[active], fresh), axis=1)
+            open_[active] = np.take_along_axis(more, keep, axis=1) & (score[active] > -2)
+        found[score <= -2] = -1
+        return found, score
