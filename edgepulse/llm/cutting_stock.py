@@ -65,18 +65,23 @@ def plan_bins(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]
         return plan
     need = left[used].astype(float)
     basis = greedy_basis(need, used + 1, capacity)
+    inverse = np.linalg.inv(basis)
     for _ in range(MAX_PATTERNS):
-        inverse = np.linalg.inv(basis)
-        amount = np.maximum(inverse @ need, 0)
+        amount = np.maximum((inverse * need).sum(axis=1), 0)
         duals = np.zeros(len(left))
         duals[used] = np.maximum(inverse.sum(axis=0), 0)
         worth, pattern = best_pattern(duals, capacity)
         if worth <= NEAR_OPTIMAL:
             break
-        change = inverse @ pattern[used]
+        change = (inverse * pattern[used]).sum(axis=1)
         ratio = np.where(change > 1e-9, amount / np.maximum(change, 1e-9), np.inf)
-        basis[:, int(ratio.argmin())] = pattern[used]
-    for column, bins in zip(basis.T, np.floor(np.linalg.solve(basis, need) + 1e-9), strict=True):
+        leaving = int(ratio.argmin())
+        basis[:, leaving] = pattern[used]
+        # Only one column changed, so the inverse is updated rather than computed anew.
+        row = inverse[leaving] / change[leaving]
+        inverse -= change[:, None] * row
+        inverse[leaving] = row
+    for column, bins in zip(basis.T, np.floor((inverse * need).sum(axis=1) + 1e-6), strict=True):
         pattern = np.zeros(len(left), np.int64)
         pattern[used] = np.round(column)
         held = pattern > 0

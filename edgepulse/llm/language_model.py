@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -87,13 +88,21 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 def train(encoded: DataFrame, background: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkov:
     """Baum-Welch over all rows of ``encoded`` that are not held out."""
     known = encoded.filter(~F.col("held_out")).select("row", "symbols")
-    chosen = known.orderBy(F.xxhash64("row")).limit(SAMPLE_DOCUMENTS).select("symbols").collect()
-    model = first_guess(states, background)
-    sample = [np.frombuffer(bytes(r.symbols), np.uint16) for r in chosen]
-    for _ in range(SAMPLE_ROUNDS if sample else 0):
-        model = from_counts(*model.counts(sample), background)
+    chosen = known.orderBy(F.xxhash64("row")).limit(SAMPLE_DOCUMENTS).select("symbols")
+    weights = encoded.sparkSession.sparkContext.broadcast(background)
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = [s for b in batches for s in _sequences(b.column(0))]
+        model = first_guess(states, weights.value)
+        for _ in range(SAMPLE_ROUNDS if sample else 0):
+            model = from_counts(*model.counts(sample), weights.value)
+        parts = [np.ravel(x).tolist() for x in (model.start, model.step, model.emit)]
+        yield pa.RecordBatch.from_arrays([pa.array([p]) for p in parts], ["start", "step", "emit"])
+
+    row = chosen.coalesce(1).mapInArrow(begin, "start array<double>, step array<double>, emit array<double>").first()
+    model = HiddenMarkov(np.array(row.start), np.array(row.step).reshape(states, states), np.array(row.emit).reshape(states, -1))
     kinds = ["start", *[f"s{i}" for i in range(states)]]
-    for _ in range(rounds if sample else 0):
+    for _ in range(rounds if known.head(1) else 0):
 
         shared = encoded.sparkSession.sparkContext.broadcast(model)
 

@@ -11,6 +11,7 @@ from edgepulse.llm import (
     packing,
     quality_model,
     quality_rules,
+    repeated_passages,
     simhash,
     token_counts,
     toxicity,
@@ -70,3 +71,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under word counts and under a hidden Markov model."""
     return language_model.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left in every document after passages of earlier documents are removed."""
+    return repeated_passages.removal_report(_table(spark, tables_dir, "documents"))

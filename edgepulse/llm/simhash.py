@@ -169,3 +169,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     named = labelled.join(staged(least, "simhash-components"), "label").select("mark", "component_id")
     text = F.lower(F.lpad(F.hex("mark"), 16, "0"))
     return marks.join(staged(named, "simhash-named"), "mark").select("doc_id", text.alias("fingerprint"), "component_id")
+
+
+def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, shared: int = SHARED_BLOCKS) -> DataFrame:
+    """The document with the least id of every near-duplicate group, with all its columns.
+
+    Of rows that repeat that id, one stays for each different row of text. Documents
+    without an id are no duplicates of anything and stay.
+    """
+    groups = near_duplicates(docs.filter("doc_id is not null"), shingle_words, radius, shared)
+    later = staged(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("later_id")).distinct(), "simhash-later")
+    return docs.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
