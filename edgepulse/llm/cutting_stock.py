@@ -35,10 +35,18 @@ def best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     return float(best[capacity]), pattern
 
 
-def greedy_basis(need: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Patterns (columns) filled with the largest items first, each used until a size runs out.
+def _enter(inverse: np.ndarray, change: np.ndarray, at: int) -> None:
+    """Update a basis's inverse after column ``at`` was replaced by one that is ``change`` in terms of the basis."""
+    row = inverse[at] / change[at]
+    inverse -= change[:, None] * row
+    inverse[at] = row
 
-    The size that runs out occurs in no later pattern, so the columns are independent.
+
+def greedy_basis(need: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns filled with the largest items first, each used until a size runs out, and their inverse.
+
+    Column i is the pattern with which size i ran out. It occurs in no later pattern,
+    so entering the columns from the last to the first never meets a zero.
     """
     left, columns = need.copy(), []
     while (held := np.flatnonzero(left > 1e-9)).size:
@@ -46,14 +54,18 @@ def greedy_basis(need: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarr
         for i in held[::-1]:
             pattern[i] = room // sizes[i]
             room -= pattern[i] * sizes[i]
-        held = pattern > 0
-        amount = left[held] / pattern[held]
-        left[held] -= pattern[held] * amount.min()
-        out = np.flatnonzero(held)[amount <= amount.min() * (1 + 1e-12)]
+        used = np.flatnonzero(pattern)
+        amount = left[used] / pattern[used]
+        left[used] -= pattern[used] * amount.min()
+        out = used[amount <= amount.min() * (1 + 1e-12)]
         left[out] = 0
-        columns.append(pattern)
-        columns += [np.eye(len(sizes))[i] * (capacity // sizes[i]) for i in out[1:]]
-    return np.array(columns).T
+        columns.append((out[0], pattern))
+        columns += [(i, np.eye(len(sizes))[i] * (capacity // sizes[i])) for i in out[1:]]
+    basis, inverse = np.eye(len(sizes)), np.eye(len(sizes))
+    for i, pattern in reversed(columns):
+        basis[:, i] = pattern
+        _enter(inverse, (inverse * pattern).sum(axis=1), i)
+    return basis, inverse
 
 
 def plan_bins(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -64,8 +76,7 @@ def plan_bins(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]
     if not len(used):
         return plan
     need = left[used].astype(float)
-    basis = greedy_basis(need, used + 1, capacity)
-    inverse = np.linalg.inv(basis)
+    basis, inverse = greedy_basis(need, used + 1, capacity)
     for _ in range(MAX_PATTERNS):
         amount = np.maximum((inverse * need).sum(axis=1), 0)
         duals = np.zeros(len(left))
@@ -77,10 +88,7 @@ def plan_bins(counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]
         ratio = np.where(change > 1e-9, amount / np.maximum(change, 1e-9), np.inf)
         leaving = int(ratio.argmin())
         basis[:, leaving] = pattern[used]
-        # Only one column changed, so the inverse is updated rather than computed anew.
-        row = inverse[leaving] / change[leaving]
-        inverse -= change[:, None] * row
-        inverse[leaving] = row
+        _enter(inverse, change, leaving)
     for column, bins in zip(basis.T, np.floor((inverse * need).sum(axis=1) + 1e-6), strict=True):
         pattern = np.zeros(len(left), np.int64)
         pattern[used] = np.round(column)
