@@ -25,7 +25,7 @@ def parse_args(argv: list[str]) -> DailyJobConfig:
     p.add_argument("--dimension-format", default="json")
     p.add_argument("--start-day", help="first directory day of a rerun (yyyy-MM-dd)")
     p.add_argument("--end-day", help="last directory day of a rerun (yyyy-MM-dd)")
-    p.add_argument("--write-tasks", type=int, default=8)
+    p.add_argument("--write-tasks", type=int)
     p.add_argument("--error-threshold", type=int, default=400)
     p.add_argument("--hit-value", action="append", help="cache status counted as a hit (repeatable)")
     p.add_argument("--on-corrupt", choices=("drop", "keep"), default="drop",

@@ -12,7 +12,8 @@ truncated text and plain text. Two gaps of ``from_json`` are closed with cheap
 checks that only touch suspect lines:
 
 * text after the closing brace is accepted by ``from_json``; a line must end
-  with ``}`` (plus trailing spaces or tabs);
+  with ``}`` (plus trailing spaces or tabs), and a line with several closing
+  braces is parsed once more to see that it holds a single value;
 * ``from_json`` stores any JSON value in a string field as its JSON text. A
   regular-expression hint finds lines where a text key is followed by a
   non-string, non-null value; only those lines are re-parsed as a variant to
@@ -35,11 +36,13 @@ CORRUPT_FIELD = "_corrupt_record"
 
 PARSE_SCHEMA = T.StructType(ACCESS_LOG_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_JSON}
 
-BLANK_LINE_PATTERN = r"^[ \t]*$"
-OBJECT_END_PATTERN = r"\}[ \t]*$"
+BLANK_LINE_PATTERN = r"^[ \t]*\z"
+OBJECT_END_PATTERN = r"\}[ \t]*\z"
 OBJECT_START_PATTERN = r"^[ \t]*\{"
+SECOND_END_PATTERN = r"\}[^}]*\}"
 
 
 def _text_key_hint(name: str) -> str:
@@ -49,6 +52,18 @@ def _text_key_hint(name: str) -> str:
     return r'[{,][ \t]*"' + name + r'"[ \t]*:[ \t]*[^"n \t]'
 
 
+def is_single_value(line: Column) -> Column:
+    """False when text follows the line's first JSON value, such as a second object.
+
+    ``from_json`` stops after one value. As the first element of an array, the
+    value must be followed by the array's second element. Only lines with more
+    than one closing brace can hide further text before their last one.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(',"end"]')), "array<string>", STRICT_JSON)
+    whole = F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == "end"), F.lit(False))
+    return F.when(line.rlike(SECOND_END_PATTERN), whole).otherwise(F.lit(True))
+
+
 def is_blank(line: Column) -> Column:
     return line.isNull() | line.rlike(BLANK_LINE_PATTERN)
 
@@ -101,7 +116,7 @@ def parsed_fields(line: Column, parsed: Column, screen: Column | None = None) ->
     """
     blank = is_blank(line)
     structural_error = parsed[CORRUPT_FIELD].isNotNull()
-    ends_as_object = line.rlike(OBJECT_END_PATTERN)
+    ends_as_object = line.rlike(OBJECT_END_PATTERN) & is_single_value(line)
     starts_as_object = line.rlike(OBJECT_START_PATTERN)
     text_bad = {name: text_field_mistyped(line, name, screen) for name in TEXT_FIELD_NAMES}
     any_text_bad = F.lit(False)

@@ -200,7 +200,9 @@ def health_check_traffic(norm: DataFrame) -> DataFrame:
     whole on one task.
     """
     health = uri_class(F.col("uri")) == F.lit("health")
-    per_client = norm.groupBy("edge_region", "dt", "client_ip").agg(
+    # Other clients share the NULL key, so viewers never enter the shuffle one by one.
+    client = F.when(health, F.col("client_ip")).alias("client_ip")
+    per_client = norm.groupBy("edge_region", "dt", client).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(health).alias("health_requests"),
     )
@@ -223,3 +225,19 @@ def region_method_mix(norm: DataFrame, error_threshold: int = DEFAULT_ERROR_THRE
         F.count_if(error_flag(F.col("status"), error_threshold)).alias("error_count"),
     )
     return out.withColumn("error_rate", F.col("error_count").cast("double") / F.col("request_count").cast("double"))
+
+
+def region_status_breakdown(norm: DataFrame) -> DataFrame:
+    """Requests per region, day and status class, to see which errors drive the error rate.
+
+    399 counts as an error elsewhere but belongs to no class of its own, so it is
+    ``other``, like every code outside 200 to 599. A NULL status stays NULL.
+    """
+    status = F.col("status")
+    status_class = (
+        F.when(status.isNull(), F.lit(None).cast("string"))
+        .when((status == 399) | ~status.between(200, 599), "other")
+        .otherwise(F.concat(F.floor(status / 100).cast("string"), F.lit("xx")))
+    )
+    return norm.groupBy("edge_region", "dt", status_class.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("request_count"))

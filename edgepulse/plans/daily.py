@@ -35,7 +35,7 @@ from edgepulse.functions.timeparse import day_key, event_time
 from edgepulse.operators.enrich import BROADCAST_ROW_LIMIT, enrich_with_regions
 from edgepulse.operators.health import aggregate_summary, combine_rows, health_from_histogram
 from edgepulse.operators.rollup import GROUP_KEYS, LATENCY, with_ratios, summarize_histogram
-from edgepulse.plans.publish import DEFAULT_PARTITION_COLUMNS, DEFAULT_WRITE_TASKS, append_run_record, publish_table
+from edgepulse.plans.publish import DEFAULT_PARTITION_COLUMNS, append_run_record, publish_table
 from edgepulse.schemas import ENRICHED_SCHEMA, REGION_DAY_SCHEMA, RUN_RECORD_SCHEMA, conform
 from edgepulse.sources.rawlogs import read_raw_lines, read_typed_logs
 from edgepulse.sources.tables import read_dimension
@@ -64,7 +64,7 @@ class DailyJobConfig:
     dimension_format: str = "json"
     output_format: str = "parquet"
     partition_columns: Sequence[str] = DEFAULT_PARTITION_COLUMNS
-    write_tasks: int = DEFAULT_WRITE_TASKS
+    write_tasks: int | None = None
     start_day: str | None = None
     end_day: str | None = None
     overwrite: str | None = None
@@ -86,6 +86,8 @@ class DailyJobConfig:
             raise ValueError("metrics_path is required when metrics are enabled")
         if (self.start_day is None) != (self.end_day is None):
             raise ValueError("give both start_day and end_day, or neither")
+        if self.overwrite_mode == "dynamic" and "dt" not in self.partition_columns:
+            raise ValueError("a day-range run needs dt among the partition columns, or it would replace other days")
         if self.on_corrupt not in ON_CORRUPT:
             raise ValueError(f"on_corrupt must be one of {ON_CORRUPT}, not {self.on_corrupt!r}")
 

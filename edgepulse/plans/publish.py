@@ -6,24 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Tasks that write the published table: one file per partition directory, and
-# at most this many files for an unpartitioned table.
-DEFAULT_WRITE_TASKS = 8
+# Files of an unpartitioned table, at most.
+DEFAULT_FLAT_FILES = 8
 DEFAULT_PARTITION_COLUMNS = ("dt", "edge_region")
 
 
-def cluster_for_write(df: DataFrame, partition_columns: Sequence[str], write_tasks: int) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_columns: Sequence[str], write_tasks: int | None = None) -> DataFrame:
     """Lay rows out so the writer makes few, whole files.
 
-    With partition columns, hash them into ``write_tasks`` tasks: each
-    directory's rows sit in one task, so each directory gets one file. Without
-    them, ``coalesce`` caps the file count without a shuffle.
+    With partition columns, hash them into ``write_tasks`` tasks (by default as
+    many as the session's shuffles have): each directory's rows sit in one task,
+    so each directory gets one file. Without them, ``write_tasks`` (by default 8)
+    caps the file count; the finished rows are dealt out anew, so that the work
+    before them keeps its own parallelism.
     """
-    if write_tasks < 1:
+    if write_tasks is not None and write_tasks < 1:
         raise ValueError("write_tasks must be at least 1")
     if partition_columns:
-        return df.repartition(write_tasks, *partition_columns)
-    return df.coalesce(write_tasks)
+        tasks = write_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(tasks, *partition_columns)
+    return df.repartition(write_tasks or DEFAULT_FLAT_FILES)
 
 
 def publish_table(
@@ -33,7 +35,7 @@ def publish_table(
     fmt: str = "parquet",
     mode: str = "overwrite",
     overwrite: str = "static",
-    write_tasks: int = DEFAULT_WRITE_TASKS,
+    write_tasks: int | None = None,
 ) -> str:
     """Write ``df`` to ``path`` and return the path.
 
@@ -46,6 +48,8 @@ def publish_table(
         raise ValueError("an output path is required")
     if overwrite not in ("static", "dynamic"):
         raise ValueError(f"overwrite must be 'static' or 'dynamic', not {overwrite!r}")
+    if overwrite == "dynamic" and mode == "overwrite" and not partition_columns:
+        raise ValueError("a dynamic overwrite needs partition columns; without them it would replace the whole table")
     laid_out = cluster_for_write(df, partition_columns, write_tasks)
     writer = laid_out.write.mode(mode).format(fmt).option("partitionOverwriteMode", overwrite)
     if partition_columns:

@@ -348,3 +348,8 @@ def health_check_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes and error rate per region, day and HTTP method."""
     return reports.region_method_mix(_normalized(spark, tables_dir))
+
+
+def region_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per region, day and HTTP status class."""
+    return reports.region_status_breakdown(_normalized(spark, tables_dir))

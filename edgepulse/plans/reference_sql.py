@@ -462,6 +462,15 @@ SELECT edge_region, dt, method, count(*)::BIGINT AS request_count, coalesce(sum(
 FROM norm GROUP BY edge_region, dt, method"""
 )
 
+REGION_STATUS_BREAKDOWN_SQL = (
+    _normalized()
+    + """
+SELECT edge_region, dt, CASE WHEN status IS NULL THEN NULL WHEN status BETWEEN 200 AND 299 THEN '2xx'
+  WHEN status BETWEEN 300 AND 398 THEN '3xx' WHEN status BETWEEN 400 AND 499 THEN '4xx'
+  WHEN status BETWEEN 500 AND 599 THEN '5xx' ELSE 'other' END AS status_class, count(*)::BIGINT AS request_count
+FROM norm GROUP BY ALL"""
+)
+
 
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
@@ -512,4 +521,5 @@ REFERENCE_SQL = {
     "cache_efficiency_by_uri_class": CACHE_EFFICIENCY_BY_URI_CLASS_SQL,
     "health_check_traffic": HEALTH_CHECK_TRAFFIC_SQL,
     "region_method_mix": REGION_METHOD_MIX_SQL,
+    "region_status_breakdown": REGION_STATUS_BREAKDOWN_SQL,
 }

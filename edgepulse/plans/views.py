@@ -29,6 +29,7 @@ VIEW_QUERIES = (
     "cache_efficiency_by_uri_class",
     "health_check_traffic",
     "region_method_mix",
+    "region_status_breakdown",
     "dedup_requests",
     "duplicate_request_ids",
     "region_daily_traffic",

@@ -1,9 +1,9 @@
 """Session helpers: a local session for development, and shared scratch space.
 
 Jobs never choose a machine-local folder on a cluster: intermediate tables go
-under ``spark.checkpoint.dir``, which a cluster points at shared storage. Only
-when that setting is absent (a local run or a test) is a temporary folder
-created and registered as the checkpoint directory.
+under ``spark.checkpoint.dir``, which a cluster points at shared storage. Only a
+local master without that setting gets a temporary folder, registered as the
+checkpoint directory.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors of {master} share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="edgepulse-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

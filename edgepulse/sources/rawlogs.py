@@ -1,7 +1,7 @@
 """Scans of access logs: raw JSON Lines file trees and typed columnar files.
 
 Raw layout: ``<root>/dt=yyyy-MM-dd/<file>`` for files delivered into a day
-directory, and files anywhere else under ``<root>`` for flat deliveries. The
+directory or into folders below it (``dt=…/hour=…/<file>``), and files anywhere else under ``<root>`` for flat deliveries. The
 directory day is taken from each file's own path, not from Spark's partition
 discovery: discovery silently drops files that sit beside ``dt=`` directories,
 and it would type the day as a date.
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from edgepulse.schemas import TYPED_LOG_SCHEMA
 
-# Directory day of a file path: the ``dt=yyyy-MM-dd`` directory holding it.
-DAY_DIRECTORY_PATTERN = r"/dt=(\d{4}-\d{2}-\d{2})/[^/]*$"
+# Directory day of a file path: the nearest ``dt=yyyy-MM-dd`` directory above it.
+DAY_DIRECTORY_PATTERN = r".*/dt=(\d{4}-\d{2}-\d{2})/"
 
 
 def directory_day(path: Column) -> Column:
-    """``yyyy-MM-dd`` of the ``dt=`` directory directly holding the file, else NULL."""
+    """``yyyy-MM-dd`` of the ``dt=`` directory above the file, at any depth, else NULL."""
     day = F.regexp_extract(path, DAY_DIRECTORY_PATTERN, 1)
     return F.when(day != F.lit(""), day)
 
@@ -45,6 +45,12 @@ def _empty_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "file_name string, line string, dt string")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when the path, or anything matching it as a glob, exists in its file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(target))
+
+
 def read_raw_lines(
     spark: SparkSession,
     root: str,
@@ -56,7 +62,8 @@ def read_raw_lines(
     With ``start_day``/``end_day`` only the ``dt=`` directories of that range
     are listed and read (a glob over the day directories), so a rerun of a few
     days never lists or scans the rest of the tree; flat files are excluded.
-    Without a range every file under ``root`` is read.
+    Without a range every file under ``root`` is read. A range without any
+    directory gives no rows; a root that does not exist is an error.
     """
     if (start_day is None) != (end_day is None):
         raise ValueError("give both start_day and end_day, or neither")
@@ -66,7 +73,7 @@ def read_raw_lines(
         try:
             df = reader.text(path)
         except Exception as exc:  # a range with no directory at all
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)) and _exists(spark, root):
                 return _empty_lines(spark)
             raise
     else:

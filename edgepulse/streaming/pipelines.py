@@ -285,7 +285,7 @@ def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def published_table_sink(
-    path: str, dimension: DataFrame | None, write_tasks: int = 8
+    path: str, dimension: DataFrame | None, write_tasks: int | None = None
 ) -> Callable[[DataFrame, int], None]:
     """Publish each batch's closed days into the partitioned table.
 

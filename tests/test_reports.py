@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from edgepulse.operators.reports import uri_class
+from edgepulse.operators.reports import health_check_traffic, region_status_breakdown, uri_class
 
 
 def test_uri_classes(spark):
@@ -21,3 +21,17 @@ def test_uri_classes(spark):
     df = spark.createDataFrame([(u,) for u, _ in cases], "uri string")
     got = [r.c for r in df.select(uri_class(F.col("uri")).alias("c")).collect()]
     assert got == [c for _, c in cases]
+
+
+def test_status_classes(spark):
+    codes = [200, 299, 300, 398, 399, 400, 499, 500, 599, 600, 199, None, 200]
+    norm = spark.createDataFrame([("eu-1", "2025-11-02", c) for c in codes], "edge_region string, dt string, status int")
+    got = {r.status_class: r.request_count for r in region_status_breakdown(norm).collect()}
+    assert got == {"2xx": 3, "3xx": 2, "4xx": 2, "5xx": 2, "other": 3, None: 1}
+
+
+def test_health_check_clients(spark):
+    rows = [("a", "/healthz"), ("a", "/healthz?x=1"), ("b", "/healthz"), ("b", "/img/1.jpg"), (None, "/healthz"), ("c", "/live/1.ts")]
+    norm = spark.createDataFrame([("eu-1", "2025-11-02", c, u) for c, u in rows], "edge_region string, dt string, client_ip string, uri string")
+    row = health_check_traffic(norm).first()
+    assert (row.request_count, row.health_check_requests, row.health_check_clients) == (6, 4, 2)

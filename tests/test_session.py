@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from edgepulse import session
 
 
@@ -14,8 +16,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self):
-        self.dir = None
+    def __init__(self, master):
+        self.dir, self.master = None, master
 
     def getCheckpointDir(self):
         return self.dir
@@ -26,9 +28,9 @@ class _Context:
 
 class _Session:
     # A stand-in exposing only what checkpoint_root reads.
-    def __init__(self, configured):
+    def __init__(self, configured, master="local[2]"):
         self.conf = _Conf(configured)
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(master)
 
 
 def test_configured_folder_is_used():
@@ -43,3 +45,8 @@ def test_unset_folder_gets_a_temporary_one_once():
     first = session.checkpoint_root(s)
     assert os.path.isdir(os.path.dirname(first))
     assert session.checkpoint_root(s) == first
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    with pytest.raises(ValueError, match="share"):
+        session.checkpoint_root(_Session(None, "spark://host:7077"))
