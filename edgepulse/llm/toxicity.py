@@ -61,19 +61,21 @@ def _excess(hits: int, rows: int, other_hits: int, other_rows: int) -> float:
     return (hits / rows - other_hits / other_rows) / (both * (1 - both) * (1 / rows + 1 / other_rows)) ** 0.5
 
 
-def fit(positives: list[list[str]], unlabelled: list[list[str]], prior: float, epochs: int = EPOCHS) -> ToxicityModel:
+def fit(positives: list[str], unlabelled: list[str], prior: float, epochs: int = EPOCHS) -> ToxicityModel:
     """Minimize the non-negative positive-unlabelled risk with the logistic loss by Adam.
 
+    A text is given as its word beginnings joined by spaces, which takes a small part
+    of the memory of as many separate strings.
     With no positives the model scores everything 0.
     """
     if not positives or not unlabelled:
         return ToxicityModel({}, -30.0)
     texts = positives + unlabelled
-    seen, found = (Counter(w for t in group for w in t) for group in (unlabelled, positives))
+    seen, found = (Counter(w for t in group for w in t.split()) for group in (unlabelled, positives))
     # Keep what marks toxic text: beginnings clearly more frequent among the confirmed examples.
     names = sorted(w for w, n in found.items() if _excess(n, len(positives), seen[w], len(unlabelled)) > MIN_EXCESS)
     index = {w: i for i, w in enumerate(names)}
-    found = [[index[w] for w in t if w in index] for t in texts]
+    found = [[index[w] for w in t.split() if w in index] for t in texts]
     rows = np.repeat(np.arange(len(texts)), [len(f) for f in found])
     cols = np.array([i for f in found for i in f], np.int64)
     positive = np.arange(len(texts)) < len(positives)
@@ -119,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, max_positives: int = MAX_POSITIVES
         return {"words": [" ".join(s) for s in sets], "confirmed": batch.column(1), "drawn": batch.column(2)}
 
     rows = map_batches(chosen, run, "words string, confirmed boolean, drawn boolean").collect()
-    split = lambda flag: sorted(r.words.split() for r in rows if r[flag])
+    split = lambda flag: sorted(r.words for r in rows if r[flag])
     return fit(split("confirmed"), split("drawn"), toxic / max(total, 1))
 
 
