@@ -29,7 +29,7 @@ ANCHOR = 5
 TABLE_BITS = 27
 PAGE_BITS = 15
 SHARD_PASSAGES = 50_000
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 200_000
 
 
 class _WordHashes(dict):
