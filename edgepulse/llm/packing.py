@@ -76,7 +76,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> Data
         histogram[row["class"]] = row.n
     earlier = Window.partitionBy("class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select("class", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("class", "part").orderBy("doc_id", "start")
+    # All columns take part, so a task that runs again ranks repeated ids alike.
+    inside = Window.partitionBy("class", "part").orderBy("doc_id", "start", "length", "ids_crc32", "doc_tokens")
     ranked = cut.withColumn("r", F.row_number().over(inside) - 1).join(staged(base, "pack-bases"), ["class", "part"])
     ranked = ranked.withColumn("rank", F.col("base") + F.col("r")).drop("base", "r", "part")
     slots = docs.sparkSession.createDataFrame(
