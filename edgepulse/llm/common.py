@@ -23,7 +23,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     own tasks, and Spark knows the table's real size when it plans a join.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,7 +4,8 @@ A window of 13 words is removed where an earlier document has the same one. To m
 equal windows need a common shard: each window is sent to the shard of its least
 5-word anchor (by hash), and neighbouring windows with the same anchor travel as one
 passage. Anchors seen in a single document cannot repeat and are left out through a
-bit table of fixed size. Every shard gets a compressed FM-index of its distinct
+bit table of fixed size. Windows around an anchor that very many documents hold are
+spread by their own hash instead, so no shard grows with the corpus. Every shard gets a compressed FM-index of its distinct
 passages, and backward search finds each window's occurrences and with them the first
 document. Work grows in proportion to the text; no two documents are ever compared.
 """
@@ -25,10 +26,17 @@ from edgepulse.llm.fm_index import FMIndex
 
 WINDOW = 13
 ANCHOR = 5
-# Bits of the table of repeated anchors (16 MB). Chance hits only cost work.
+# An anchor counts as repeated if it is in both of two bit tables (16 MB each), addressed
+# by different parts of its hash. Chance hits only cost work.
 TABLE_BITS = 27
+# Table cells are counted in pages, by this many tasks.
 PAGE_BITS = 15
+PAGE_TASKS = 64
+# A task passes on its counts whenever it holds this many anchors.
+HELD_ANCHORS = 4_000_000
 SHARD_PASSAGES = 50_000
+# An anchor in more documents than this is split by window.
+CROWDED_DOCUMENTS = 50_000
 CACHE_WORDS = 200_000
 
 
@@ -60,26 +68,76 @@ def passages(words: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.n
     return least[first], first, np.append(first[1:], count)
 
 
-def repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """Bit table (by the anchors' top bits) of anchors found in more than one document.
+def _cells(anchors: np.ndarray) -> np.ndarray:
+    """Places of anchors in the first and the second table, numbered on."""
+    low = anchors & np.uint64((1 << TABLE_BITS) - 1)
+    high = anchors >> np.uint64(TABLE_BITS) & np.uint64((1 << TABLE_BITS) - 1)
+    return np.stack((low, high + np.uint64(1 << TABLE_BITS))).astype(np.int64)
 
-    Its size is fixed, so it may go through the driver to every task.
-    """
 
-    def run(batch: pa.RecordBatch) -> dict:
-        found = [np.unique(passages(t.as_py().split())[0] >> np.uint64(64 - TABLE_BITS)).astype(np.int64) for t in batch.column(1)]
-        ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(f) for f in found])
-        return {"bucket": np.concatenate(found), "doc_id": ids}
+def _counted_pages(found: list[np.ndarray]) -> pa.RecordBatch:
+    """Table pages with the cells hit once (16-bit places), and those hit more often with their counts."""
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+    pages, begins = np.unique(cells >> PAGE_BITS, return_index=True)
+    places, ends = (cells & (1 << PAGE_BITS) - 1).astype(np.uint16), np.append(begins[1:], len(cells))
+    out = {"page": pages.astype(np.int32), "once": [], "more": [], "counts": []}
+    for a, b in zip(begins, ends, strict=True):
+        at, n = places[a:b], counts[a:b]
+        out["once"].append(at[n == 1].tobytes())
+        out["more"].append(at[n > 1].tobytes())
+        out["counts"].append(n[n > 1].tobytes())
+    return pa.RecordBatch.from_pydict(out)
 
-    seen = map_batches(docs.select("doc_id", "text"), run, "bucket int, doc_id long")
-    seen = seen.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    # bitmap functions count from 1, in pages of 2^15 bits
-    place = F.col("bucket") + 1
-    pages = seen.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    table = np.zeros((1 << TABLE_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
-    for row in pages.toLocalIterator():
-        table[row.page - 1] = np.frombuffer(row.bits, np.uint8)
-    return table.ravel()
+
+def repeated_anchors(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> np.ndarray:
+    """Bits of all table cells hit by more than one document, and of those hit by more than ``crowded``.
+
+    Their size is fixed, so they may go through the driver to every task.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                found.append(_cells(np.unique(passages(text.as_py().split())[0])).ravel())
+                held += len(found[-1])
+                if held > HELD_ANCHORS:
+                    yield _counted_pages(found)
+                    found, held = [], 0
+        if held:
+            yield _counted_pages(found)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for page, once, more, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = totals.setdefault(page, np.zeros(1 << PAGE_BITS, np.int64))
+                total[np.frombuffer(once, np.uint16)] += 1
+                total[np.frombuffer(more, np.uint16)] += np.frombuffer(counts, np.int64)
+        for page, total in totals.items():
+            bits = [np.packbits(total > n, bitorder="little").tobytes() for n in (1, max(crowded, 1))]
+            yield pa.RecordBatch.from_arrays([pa.array([page], pa.int32()), *(pa.array([b]) for b in bits)], ["page", "repeated", "crowded"])
+
+    pages = docs.select("text").mapInArrow(count, "page int, once binary, more binary, counts binary").repartition(PAGE_TASKS, "page")
+    tables = np.zeros((2, 2 << TABLE_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
+    for row in pages.mapInArrow(add_up, "page int, repeated binary, crowded binary").collect():  # at most 8192 pages
+        tables[0, row.page], tables[1, row.page] = (np.frombuffer(b, np.uint8) for b in (row.repeated, row.crowded))
+    return tables.reshape(2, -1)
+
+
+def shared_passages(words: list[bytes], tables: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """First window, shard and words of each passage of a document that others may hold too."""
+    anchors, begins, ends = passages(words)
+    cells = _cells(anchors)
+    repeated, crowded = (tables[:, cells >> 3] >> (cells & 7) & 1).all(axis=1)
+    for i in np.flatnonzero(repeated):
+        a, b = int(begins[i]), int(ends[i])
+        if crowded[i]:
+            for at in range(a, b):
+                window = b" ".join(words[at : at + WINDOW])
+                yield at, int(np.uint64(xxhash.xxh64_intdigest(window)).view(np.int64)), window
+        else:
+            yield a, int(anchors[i].view(np.int64)), b" ".join(words[a : b + WINDOW - 1])
 
 
 def first_documents(texts: list[bytes], firsts: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -106,29 +164,29 @@ def first_documents(texts: list[bytes], firsts: np.ndarray, window: int = WINDOW
     return passage, place, first, shared
 
 
-def removable_windows(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key and the starts of all windows that a document with a smaller id holds too."""
-    table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
+def _runs(passage: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where runs of neighbouring windows of one passage with the same first document begin."""
+    new = (np.diff(passage) != 0) | (np.diff(place) != 1) | (np.diff(first) != 0)
+    return np.concatenate(([0], np.flatnonzero(new) + 1)) if len(passage) else np.empty(0, np.int64)
+
+
+def removable_windows(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> DataFrame:
+    """doc_id, text_key and ``cuts``: runs [low, high) of windows that a document with a smaller id holds too."""
+    docs = docs.filter("doc_id is not null").select("doc_id", "text_key", "text")
+    tables = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, crowded))
 
     def cut(batch: pa.RecordBatch) -> dict:
-        bits = table.value
         out: dict[str, list] = {k: [] for k in ("doc_id", "text_key", "start", "shard", "passage")}
         for doc_id, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-            words = text.as_py().split()
-            anchors, begins, ends = passages(words)
-            bucket = (anchors >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            known = np.flatnonzero(bits[bucket >> 3] >> (bucket & 7) & 1)
-            for anchor, a, b in zip(anchors[known].view(np.int64).tolist(), begins[known].tolist(), ends[known].tolist(), strict=True):
-                for k, v in zip(out, (doc_id, key, a, anchor, b" ".join(words[a : b + WINDOW - 1])), strict=True):
+            for passage in shared_passages(text.as_py().split(), tables.value):
+                for k, v in zip(out, (doc_id, key, *passage), strict=True):
                     out[k].append(v)
         return out
 
-    found = map_batches(docs.filter("doc_id is not null").select("doc_id", "text_key", "text"), cut,
-                        "doc_id long, text_key long, start int, shard long, passage binary")
-    # Two 64-bit hashes stand for a passage when results are brought back.
-    marks = {"m1": F.xxhash64("passage"), "m2": F.xxhash64(F.lit(1), F.col("passage"))}
-    found = staged(found.withColumns(marks), "passages-found")
-    distinct = found.groupBy("passage", "m1", "m2", "shard").agg(F.min("doc_id").alias("first"), (F.min("doc_id") < F.max("doc_id")).alias("copied"))
+    found = map_batches(docs, cut, "doc_id long, text_key long, start int, shard long, passage binary")
+    # The shard and another 64-bit hash stand for a passage when results are brought back.
+    found = staged(found.withColumn("mark", F.xxhash64("passage")), "passages-found")
+    distinct = found.groupBy("passage", "mark", "shard").agg(F.min("doc_id").alias("first"), (F.min("doc_id") < F.max("doc_id")).alias("copied"))
     shards = max(found.count() // SHARD_PASSAGES, 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,41 +196,45 @@ def removable_windows(docs: DataFrame) -> DataFrame:
         whole = pa.Table.from_batches(rows)
         passage, place, first, shared = first_documents(whole["passage"].to_pylist(), whole["first"].to_numpy())
         wanted = np.flatnonzero(shared | whole["copied"].to_numpy()[passage])
-        for at in range(0, len(wanted), 100_000):
-            some = wanted[at : at + 100_000]
-            m1, m2 = (whole[k].to_numpy()[passage[some]] for k in ("m1", "m2"))
-            yield pa.RecordBatch.from_arrays([pa.array(m1), pa.array(m2), pa.array(place[some].astype(np.int32)), pa.array(first[some])], ["m1", "m2", "place", "first"])
-
-    verdicts = distinct.repartition(shards, "shard").mapInArrow(search, "m1 long, m2 long, place int, first long")
-    # One row per passage, so that bringing results back doesn't multiply them.
-    verdicts = staged(verdicts.groupBy("m1", "m2").agg(F.collect_list(F.struct("place", "first")).alias("windows")), "passages-first")
-    earlier = F.filter("windows", lambda w: w["first"] < F.col("doc_id"))
-    hits = found.select("doc_id", "text_key", "start", "m1", "m2").join(verdicts, ["m1", "m2"]).select(
-        "doc_id", "text_key", F.transform(earlier, lambda w: w["place"] + F.col("start")).alias("starts")).filter(F.size("starts") > 0)
-    return staged(hits.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts")), "passages-removable")
-
-
-def kept_words(words: list[bytes], starts: np.ndarray | None) -> np.ndarray:
-    """Mask of the words outside all windows that begin at ``starts``."""
+        passage, place, first = passage[wanted], place[wanted], first[wanted]
+        begins = _runs(passage, place, first)
+        if not len(begins):
+            return
+        ends = place[np.append(begins[1:], len(place)) - 1] + 1
+        # One row per passage, with its runs of windows.
+        owners, offsets = np.unique(passage[begins], return_index=True)
+        runs = pa.StructArray.from_arrays([pa.array(x, t) for x, t in ((place[begins], pa.int32()), (ends, pa.int32()), (first[begins], pa.int64()))], ["low", "high", "first"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(offsets, len(begins)), pa.int32()), runs)
+        keys = [pa.array(whole[k].to_numpy()[owners]) for k in ("shard", "mark")]
+        yield pa.RecordBatch.from_arrays([*keys, lists], ["shard", "mark", "runs"])
+
+    verdicts = distinct.repartition(shards, "shard").mapInArrow(
+        search, "shard long, mark long, runs array<struct<low:int,high:int,first:long>>")
+    earlier = F.filter("runs", lambda r: r["first"] < F.col("doc_id"))
+    moved = F.transform(earlier, lambda r: F.struct((r["low"] + F.col("start")).alias("low"), (r["high"] + F.col("start")).alias("high")))
+    hits = found.select("doc_id", "text_key", "start", "shard", "mark").join(staged(verdicts, "passages-first"), ["shard", "mark"])
+    hits = hits.select("doc_id", "text_key", moved.alias("cuts")).filter(F.size("cuts") > 0)
+    return staged(hits.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("cuts")).alias("cuts")), "passages-removable")
+
+
+def kept_words(words: list[bytes], cuts: pa.Scalar) -> np.ndarray:
+    """Mask of the words outside all windows of ``cuts``, a list of runs (low, high) or null."""
     change = np.zeros(len(words) + 1, np.int64)
-    if starts is not None:
-        np.add.at(change, starts, 1)
-        np.add.at(change, starts + WINDOW, -1)
+    if cuts.is_valid:
+        low, high = (cuts.values.field(k).to_numpy() for k in ("low", "high"))
+        np.add.at(change, low, 1)
+        np.add.at(change, high + WINDOW - 1, -1)
     return np.cumsum(change[:-1]) == 0
 
 
-def _with_windows(docs: DataFrame) -> DataFrame:
+def _with_windows(docs: DataFrame, crowded: int) -> DataFrame:
     keyed = docs.withColumns({"text": text_bytes(F.col("text")), "text_key": F.xxhash64(F.col("text"))})
-    cuts = removable_windows(keyed.select(F.col("doc_id").cast("long"), "text_key", "text"))
-    cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), "starts")
+    cuts = removable_windows(keyed.select(F.col("doc_id").cast("long"), "text_key", "text"), crowded)
+    cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), "cuts")
     return keyed.join(cuts, (F.col("doc_id") == F.col("cut_id")) & (F.col("text_key") == F.col("cut_key")), "left")
 
 
-def _starts(value: pa.Scalar) -> np.ndarray | None:
-    return value.values.to_numpy(zero_copy_only=False) if value.is_valid else None
-
-
-def removal_report(docs: DataFrame) -> DataFrame:
+def removal_report(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> DataFrame:
     """doc_id, n_words, n_removed and the SHA-256 of the kept words (joined by one space) of every document.
 
     Null texts have no words. Documents without an id, and repeated rows of one id,
@@ -181,19 +243,19 @@ def removal_report(docs: DataFrame) -> DataFrame:
 
     def run(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {k: [] for k in ("n_words", "n_removed", "kept_sha256")}
-        for text, starts in zip(batch.column(1), batch.column(2), strict=True):
+        for text, cuts in zip(batch.column(1), batch.column(2), strict=True):
             words = text.as_py().split()
-            kept = kept_words(words, _starts(starts))
+            kept = kept_words(words, cuts)
             out["n_words"].append(len(words))
             out["n_removed"].append(int(len(words) - kept.sum()))
             out["kept_sha256"].append(hashlib.sha256(b" ".join([words[i] for i in np.flatnonzero(kept)])).hexdigest())
         return {"doc_id": batch.column(0)} | out
 
-    rows = _with_windows(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), "text", "starts")
+    rows = _with_windows(docs.select("doc_id", "text"), crowded).select(F.col("doc_id").cast("long"), "text", "cuts")
     return map_batches(rows, run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> DataFrame:
     """The documents, with all their columns, without repeated passages; those left without words go.
 
     A text from which nothing is removed stays as it is; otherwise the kept words
@@ -202,17 +264,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns = docs.columns
     rest = F.struct(*[F.col(c) for c in columns]).alias("passage_row")
 
-    def trim(texts, starts):
+    def trim(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         out = []
-        for text, at in zip(texts, starts, strict=True):
-            words = text.split()
-            kept = kept_words(words, np.asarray(at))
+        for text, runs in zip(texts, cuts, strict=True):
+            words = text.as_py().split()
+            kept = kept_words(words, runs)
             out.append(b" ".join([words[i] for i in np.flatnonzero(kept)]).decode())
         return pa.array(out, pa.string())
 
-    shorter = F.arrow_udf(lambda t, s: trim(t.to_pylist(), s.to_pylist()), "string")
-    joined = _with_windows(docs.select("doc_id", "text", rest))
-    cut, same = joined.filter("starts is not null"), joined.filter("starts is null")
+    shorter = F.arrow_udf(trim, "string")
+    joined = _with_windows(docs.select("doc_id", "text", rest), crowded)
+    cut, same = joined.filter("cuts is not null"), joined.filter("cuts is null")
     pick = lambda rows, text: rows.select(*[text.alias(c) if c == "text" else F.col("passage_row")[c].alias(c) for c in columns])
-    cut = cut.withColumn("shorter", shorter("text", "starts")).filter("shorter != ''")
+    cut = cut.withColumn("shorter", shorter("text", "cuts")).filter("shorter != ''")
     return pick(cut, F.col("shorter")).union(pick(same, F.col("passage_row.text")))

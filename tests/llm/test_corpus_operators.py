@@ -104,8 +104,10 @@ def test_repeated_passages(docs, texts, empty):
                 gone.update(range(at, at + 13))
         kept = " ".join(w for k, w in enumerate(words) if k not in gone)
         expected[i] = (len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest())
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in repeated_passages.removal_report(docs).collect()}
-    assert got == expected and got[7][1] == 6000
+    for crowded in (repeated_passages.CROWDED_DOCUMENTS, 2, 0):  # with 0, every repeated anchor is split by window
+        rows = repeated_passages.removal_report(docs, crowded).collect()
+        assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == expected
+    assert expected[7][1] == 6000
     trimmed = repeated_passages.remove_repeats(docs)
     assert trimmed.columns == docs.columns and 7 not in {r.doc_id for r in trimmed.collect()}
     assert repeated_passages.removal_report(empty).count() == 0
