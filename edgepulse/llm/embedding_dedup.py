@@ -1,11 +1,10 @@
-"""Near-duplicate embeddings through small-world graphs, one per shard.
-
-Vectors are compared within their label. Equal vectors collapse to one first.
-Each label is dealt into shards of bounded size; every shard becomes a navigable
-graph, and every vector of the label queries every shard's graph in blocks. Beams
-widen until an audit against all vectors of the shard finds the wanted recall and
-no query's beam is full of links. Links are confirmed by cosine in double
-precision and reduced to stars before they leave a task.
+"""Near-duplicate embeddings by comparing all vectors of a label.
+
+Equal vectors collapse to one first. Each label is dealt into shards of bounded size,
+and every vector of the label is compared with every shard in blocks, by matrix
+products. No link is missed; a search graph could miss some, and building one takes
+more products than comparing a block with the whole shard. Links are confirmed by
+cosine in double precision and reduced to stars before they leave a task.
 """
 
 from __future__ import annotations
@@ -17,14 +16,12 @@ from pyspark.sql import functions as F
 
 from edgepulse.llm.common import map_batches, staged
 from edgepulse.llm.components import connected_components
-from edgepulse.llm.vector_graph import Graph
 
 THRESHOLD = 0.98
 SHARD_SIZE = 4096
 BLOCK_SIZE = 1024
-FIRST_BEAM = 32
-AUDIT_QUERIES = 64
-AUDIT_RECALL = 0.99
+# Queries of a block that one matrix product compares with a shard.
+PRODUCT_ROWS = 256
 
 
 def _matrix(rows: pa.Array) -> np.ndarray:
@@ -34,40 +31,21 @@ def _matrix(rows: pa.Array) -> np.ndarray:
 
 
 def search_shard(shard: np.ndarray, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, shard vector) with cosine at or above ``threshold``, as two index arrays."""
+    """All pairs (query, shard vector) with cosine at or above ``threshold``, as two index arrays."""
     norms = [np.sqrt((m * m).sum(axis=1)) for m in (shard, queries)]
     small = [(m / n[:, None]).astype(np.float32) for m, n in zip((shard, queries), norms, strict=True)]
-    graph = Graph(small[0])
     # Single precision may fall just short, so candidates get a margin and the exact cosine decides.
     near = threshold - 1e-4
-    audit = np.linspace(0, len(queries) - 1, min(AUDIT_QUERIES, len(queries))).astype(int)
-    wanted = small[1][audit] @ small[0].T >= near
-    beam, left = FIRST_BEAM, np.arange(len(queries))
-    pairs: list[tuple[np.ndarray, np.ndarray]] = []
-    while len(left):
-        found, score = graph.search(small[1][left], beam)
-        hits = (score >= near) & (found >= 0)
-        held = np.zeros_like(wanted)
-        rows, cols = np.nonzero(hits)
-        place = np.searchsorted(left, audit)
-        known = (place < len(left)) & (left[np.minimum(place, len(left) - 1)] == audit)
-        for i in np.flatnonzero(known):
-            held[i, found[place[i]][hits[place[i]]]] = True
-        due = wanted[known].sum()
-        complete = beam >= len(shard)
-        if not complete and due and (held & wanted)[known].sum() < AUDIT_RECALL * due:
-            beam *= 2
-            continue
-        full = hits.all(axis=1) & (not complete)
-        done = ~full[rows]
-        pairs.append((left[rows[done]], found[rows[done], cols[done]]))
-        left, beam = left[full], beam * 4
-    q, s = (np.concatenate([p[i] for p in pairs]) for i in (0, 1))
-    exact = np.empty(len(q), bool)
-    for at in range(0, len(q), 65536):
-        i, j = q[at : at + 65536], s[at : at + 65536]
-        exact[at : at + 65536] = (queries[i] * shard[j]).sum(axis=1) / (norms[1][i] * norms[0][j]) >= threshold
-    return q[exact], s[exact]
+    pairs = [np.empty((2, 0), np.int64)]
+    for at in range(0, len(queries), PRODUCT_ROWS):
+        q, s = np.nonzero(small[1][at : at + PRODUCT_ROWS] @ small[0].T >= near)
+        q += at
+        for k in range(0, len(q), 65536):
+            i, j = q[k : k + 65536], s[k : k + 65536]
+            exact = (queries[i] * shard[j]).sum(axis=1) / (norms[1][i] * norms[0][j]) >= threshold
+            pairs.append(np.stack((i[exact], j[exact])))
+    q, s = np.concatenate(pairs, axis=1)
+    return q, s
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

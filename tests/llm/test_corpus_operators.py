@@ -194,6 +194,14 @@ def test_embedding_links(spark):
     assert got == wanted | {i: (0, i) for i in range(100, 105)}
 
 
+def test_many_dense_groups_keep_all_links(spark):
+    random = np.random.default_rng(4)
+    vectors = np.repeat(random.normal(size=(100, 48)), 40, axis=0) + random.normal(size=(4000, 48)) * 0.02
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(frame).collect()}
+    assert got == {i: (39, i // 40 * 40) for i in range(4000)}
+
+
 def test_forward_recursion_is_exact():
     model = first_guess(2, np.array([0.2, 0.3, 0.5]))
     sequence = np.array([0, 2, 1, 1], np.uint16)
