@@ -18,8 +18,8 @@ from edgepulse.llm.common import SPACE_PATTERN, staged
 SPACES = " \t\n\x0b\x0c\r"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A group with fewer usable documents takes the thresholds of its language, then of the corpus.
-MIN_GROUP = 200
+# The language of a group counts like this many more documents of it, and so does the corpus for a language.
+BORROWED = 50
 # Documents further than this many interquartile ranges above the third quartile are outliers.
 FENCE = 3.0
 # Buckets grow by 5 %; values below the offset count as nearly zero.
@@ -89,38 +89,51 @@ def sketch(stats: DataFrame) -> DataFrame:
     return stats.select("lang", "source", values).groupBy("lang", "source", F.col("m.measure").alias("measure"), bucket.alias("bucket")).count()
 
 
+def _topped_up(own: DataFrame, wider: DataFrame, shared: list[str]) -> DataFrame:
+    """Add the distribution of the wider group to every group of a sketch, as ``BORROWED`` more documents.
+
+    ``shared`` names the columns that assign a group to its wider group.
+    """
+    keys = [c for c in ("lang", "source") if c in own.columns]
+    # Summed in the order of the buckets, so that fractions round the same way every time.
+    whole = Window.partitionBy(*shared, "measure").orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lent = wider.select(*[F.col(c).alias(f"wider_{c}") for c in shared], "measure", "bucket",
+                        (BORROWED * F.col("count") / F.sum("count").over(whole)).alias("count"))
+    groups = own.select(*keys).distinct()
+    match = F.lit(True)
+    for c in shared:
+        match = match & F.col(c).eqNullSafe(F.col(f"wider_{c}"))
+    lent = groups.join(lent, match) if shared else groups.crossJoin(F.broadcast(lent))
+    columns = [*keys, "measure", "bucket"]
+    both = own.select(*columns, F.col("count").cast("double")).union(lent.select(*columns, "count"))
+    return both.groupBy(*columns).agg(F.sum("count").alias("count"))
+
+
 def fences(sketches: DataFrame, fence: float = FENCE) -> DataFrame:
-    """Upper limit of each measure per group of a sketch, with the group's number of documents."""
-    group = ["level", "lang", "source", "measure"]
+    """Upper limit of each measure by language and source of a sketch."""
+    group = ["lang", "source", "measure"]
     run = Window.partitionBy(*group).orderBy("bucket")
-    whole = Window.partitionBy(*group)
+    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     value = F.pow(F.lit(GROWTH), F.col("bucket")) - OFFSET
     quartile = lambda q: F.min(F.when(F.col("through") >= q * F.col("n"), value))
     least = F.create_map(*[F.lit(x) for name, (_, spread) in MEASURES.items() for x in (name, spread)])
     return (
         sketches.withColumn("through", F.sum("count").over(run)).withColumn("n", F.sum("count").over(whole))
-        .groupBy(*group).agg(F.first("n").alias("n"), quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+        .groupBy(*group).agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
         .withColumn("limit", F.col("q3") + fence * F.greatest(F.col("q3") - F.col("q1"), least[F.col("measure")]))
-        .groupBy("level", "lang", "source").pivot("measure", list(MEASURES)).agg(F.first("limit"))
-        .join(sketches.filter(F.col("measure") == "word_length").groupBy("level", "lang", "source").agg(F.sum("count").alias("n"))
-              .select(F.col("level").alias("v"), F.col("lang").alias("g"), F.col("source").alias("s"), "n"),
-              F.col("level").eqNullSafe(F.col("v")) & F.col("lang").eqNullSafe(F.col("g")) & F.col("source").eqNullSafe(F.col("s")))
-        .drop("v", "g", "s")
+        .groupBy("lang", "source").pivot("measure", list(MEASURES)).agg(F.first("limit"))
     )
 
 
-def adaptive_limits(stats: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
-    """Limits for every language and source; small groups borrow from merged sketches."""
+def adaptive_limits(stats: DataFrame) -> DataFrame:
+    """Limits for every language and source, from its own sketch topped up with its language's and the corpus's."""
     fine = staged(sketch(stats), "quality-sketches")
-    blank = F.lit(None).cast("string")
-    merge = lambda level, lang, source: fine.groupBy(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"), "measure", "bucket").agg(F.sum("count").alias("count"))
-    levels = merge(0, F.col("lang"), F.col("source")).union(merge(1, F.col("lang"), blank)).union(merge(2, blank, blank))
-    limits = staged(fences(levels), "quality-limits")
-    names = [*MEASURES, "n"]
-    at = lambda level: limits.filter(F.col("level") == level).select(F.col("lang").alias(f"lang{level}"), F.col("source").alias(f"source{level}"), F.struct(*names).alias(f"at{level}"))
-    own = at(0).join(at(1), F.col("lang0").eqNullSafe(F.col("lang1"))).crossJoin(F.broadcast(at(2)))
-    chosen = F.when(F.col("at0.n") >= min_group, F.col("at0")).when(F.col("at1.n") >= min_group, F.col("at1")).otherwise(F.col("at2"))
-    return own.select(F.col("lang0").alias("g"), F.col("source0").alias("s"), chosen.alias("limits"))
+    language = fine.groupBy("lang", "measure", "bucket").agg(F.sum("count").alias("count"))
+    corpus = fine.groupBy("measure", "bucket").agg(F.sum("count").alias("count"))
+    # How long words are depends on the language, so other languages say nothing about it.
+    language = _topped_up(language, corpus.filter("measure != 'word_length'"), [])
+    limits = fences(_topped_up(fine, staged(language, "quality-languages"), ["lang"]))
+    return limits.select(F.col("lang").alias("g"), F.col("source").alias("s"), F.struct(*MEASURES).alias("limits"))
 
 
 def judge(docs: DataFrame) -> DataFrame:

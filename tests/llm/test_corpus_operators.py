@@ -139,6 +139,17 @@ def test_mix_meets_targets(docs, texts, empty):
         by_source[r.doc_id % 4] = (target, taken + r.taken)
     assert all(abs(target - taken) <= 1 for target, taken in by_source.values())
     assert sum(t for t, _ in by_source.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
+def test_small_groups_have_limits_of_their_own(spark):
+    random = np.random.default_rng(9)
+    word = lambda n: "".join(random.choice(list("abcdefghijklmnop"), n))
+    text = lambda n, mark="": " ".join(word(n) + mark for _ in range(60))
+    # Invented texts: a rare language with long words, a small source full of symbols, and one odd document.
+    rows = [(text(5), "aa", "web") for _ in range(300)]
+    rows += [(text(14), "bb", "web") for _ in range(5)] + [(text(5, "#"), "aa", "code") for _ in range(60)] + [(text(30), "aa", "web")]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in quality_rules.judge(frame).collect() if not r.kept] == [365]
+
+
     assert sorted(rows) == sorted(mixing.mix_report(docs).collect())
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
