@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgepulse.llm.common import map_batches, staged, text_bytes
@@ -51,13 +51,14 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (64 bits, held in a signed long) of every whole text; null counts as empty."""
+    """doc_id, a hash of the text and its fingerprint (64 bits, held in a signed long); a null text's is that of an empty one."""
 
     def run(batch: pa.RecordBatch) -> dict:
         marks = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
-        return {"doc_id": batch.column(0), "mark": np.array(marks, np.uint64).view(np.int64)}
+        return {"doc_id": batch.column(0), "text_key": batch.column(2), "mark": np.array(marks, np.uint64).view(np.int64)}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), text_bytes(F.col("text"))), run, "doc_id long, mark long")
+    rows = docs.select(F.col("doc_id").cast("long"), text_bytes(F.col("text")), F.xxhash64("text"))
+    return map_batches(rows, run, "doc_id long, text_key long, mark long")
 
 
 class BKTree:
@@ -154,29 +155,40 @@ def links(marks: DataFrame, radius: int = RADIUS, shared: int = SHARED_BLOCKS) -
     return map_batches(shards.select("marks"), run, "a long, b long")
 
 
+def _grouped(docs: DataFrame, value: Column, shingle_words: int, radius: int, shared: int) -> DataFrame:
+    """The fingerprints of all documents, each with ``first``: the least ``value`` in its near-duplicate group."""
+    marks = staged(fingerprints(docs, shingle_words), "simhash-marks")
+    firsts = staged(marks.groupBy("mark").agg(F.min(value).alias("first")), "simhash-distinct")
+    groups = connected_components(links(firsts.select("mark"), radius, shared))
+    label = F.coalesce("component", "mark")
+    labelled = staged(firsts.join(groups, firsts.mark == groups.node, "left").select("mark", "first", label.alias("label")), "simhash-labels")
+    least = labelled.groupBy("label").agg(F.min("first").alias("first"))
+    named = labelled.select("mark", "label").join(staged(least, "simhash-components"), "label").select("mark", "first")
+    return marks.join(staged(named, "simhash-named"), "mark")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, shared: int = SHARED_BLOCKS) -> DataFrame:
     """doc_id, fingerprint (16 hex digits) and component_id (least doc_id reachable) of every document.
 
     Copies are never expanded into pairs. Documents without words have
     fingerprint 0 and link like any other. Repeated ids stay as they are.
     """
-    marks = staged(fingerprints(docs, shingle_words), "simhash-marks")
-    firsts = staged(marks.groupBy("mark").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    groups = connected_components(links(firsts.select("mark"), radius, shared))
-    label = F.coalesce("component", "mark")
-    labelled = staged(firsts.join(groups, firsts.mark == groups.node, "left").select("mark", "first_id", label.alias("label")), "simhash-labels")
-    least = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(staged(least, "simhash-components"), "label").select("mark", "component_id")
     text = F.lower(F.lpad(F.hex("mark"), 16, "0"))
-    return marks.join(staged(named, "simhash-named"), "mark").select("doc_id", text.alias("fingerprint"), "component_id")
+    rows = _grouped(docs, F.col("doc_id"), shingle_words, radius, shared)
+    return rows.select("doc_id", text.alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, shared: int = SHARED_BLOCKS) -> DataFrame:
-    """The document with the least id of every near-duplicate group, with all its columns.
+    """One document of every near-duplicate group, with all its columns: the one with the least id.
 
-    Of rows that repeat that id, one stays for each different row of text. Documents
-    without an id are no duplicates of anything and stay.
+    Documents without an id come last. Of different texts with the same id, each counts
+    as a document of its own; of rows that repeat both id and text, one stays.
     """
-    groups = near_duplicates(docs.filter("doc_id is not null"), shingle_words, radius, shared)
-    later = staged(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("later_id")).distinct(), "simhash-later")
-    return docs.join(later, F.col("doc_id") == F.col("later_id"), "left_anti")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    rows = _grouped(docs, place, shingle_words, radius, shared)
+    kinds = rows.groupBy(F.col("doc_id").alias("odd_id"), F.col("text_key").alias("odd_key"), place.eqNullSafe(F.col("first")).alias("stays")).count()
+    # Most documents are the only one of their group and need no entry.
+    odd = staged(kinds.filter("not stays or count > 1").select("odd_id", "odd_key", "stays"), "simhash-odd")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("odd_id")) & (F.xxhash64("text") == F.col("odd_key"))
+    repeated = docs.join(odd.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(odd, same, "left_anti").union(repeated)

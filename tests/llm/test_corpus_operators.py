@@ -86,6 +86,15 @@ def test_fingerprints_and_groups(docs, texts, empty):
 
 
 def test_crowded_tree_shards_lose_no_link(spark, monkeypatch):
+def test_first_document_is_chosen_by_row(spark):
+    random = np.random.default_rng(8)
+    a, b, c, d = (" ".join(f"w{i}" for i in random.integers(0, 10**6, 80)) for _ in range(4))
+    # Whole rows repeat, two texts share id 5, and copies have no id.
+    rows = [(1, a), (1, a), (5, a), (5, b), (None, b), (None, c), (None, c), (7, d), (None, None), (None, "")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, a), (5, b), (0, c), (7, d), (0, "")])
+
+
     monkeypatch.setattr(simhash, "TREE_SIZE", 8)
     random = np.random.default_rng(2)
     marks = sorted({sum(1 << int(b) for b in random.choice(62, random.integers(0, 7), replace=False)) for _ in range(120)})
