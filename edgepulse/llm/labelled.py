@@ -21,8 +21,13 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return labels.filter(usable).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
 
 
+def drawn(doc_id: Column, name: str, size: int, total: int) -> Column:
+    """True for about ``size`` of ``total`` documents, by a 64-bit hash of the id and ``name``."""
+    if size >= total:
+        return F.lit(True)
+    return F.xxhash64(doc_id, F.lit(name)) < F.lit((size << 64) // total - (1 << 63))
+
+
 def bounded_sample(rows: DataFrame, size: int, total: int) -> DataFrame:
     """About ``size`` of the ``total`` rows, chosen by a hash of doc_id, and never more than ``size``."""
-    part = min(1.0, size / max(total, 1))
-    chosen = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1 << 20)) < int(part * (1 << 20))
-    return rows.filter(chosen).limit(size)
+    return rows.filter(drawn(F.col("doc_id"), "sample", size, total)).limit(size)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgepulse.llm.common import map_batches, staged
-from edgepulse.llm.labelled import bounded_sample, held_out, training_labels
+from edgepulse.llm.labelled import bounded_sample, drawn, held_out, training_labels
 
 PREFIXES = (4, 5, 6, 8)
 MAX_POSITIVES = 4000
@@ -105,16 +105,17 @@ def fit(positives: list[str], unlabelled: list[str], prior: float, epochs: int =
 def train(docs: DataFrame, labels: DataFrame, max_positives: int = MAX_POSITIVES, max_unlabelled: int = MAX_UNLABELLED) -> ToxicityModel:
     """Fit on at most ``max_positives`` toxic and ``max_unlabelled`` random documents, none of them held out.
 
-    The class prior is the share of toxic rows among the labelled ones.
+    The class prior is the share of toxic rows among the labelled ones. Toxic labels
+    without any text to learn from are an error, as the model would pass everything.
     """
     known = staged(training_labels(labels, "toxic"), "toxicity-labels")
     total, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     ids = bounded_sample(known.filter("label = 1"), max_positives, toxic).select("doc_id", F.lit(True).alias("confirmed"))
     rest = docs.filter(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
-    part = int(min(1.0, max_unlabelled / max(docs.count(), 1)) * (1 << 20))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(1 << 20)) < part
+    size = docs.count()
+    unlabelled = drawn(F.col("doc_id"), "unlabelled", max_unlabelled, size)
     # The ids are bounded by max_positives, so they may be broadcast.
-    chosen = rest.join(F.broadcast(ids), "doc_id", "left").select("text", F.coalesce("confirmed", F.lit(False)).alias("confirmed"), drawn.alias("drawn")).filter("confirmed or drawn")
+    chosen = rest.join(F.broadcast(ids), "doc_id", "left").select("text", F.coalesce("confirmed", F.lit(False)).alias("confirmed"), unlabelled.alias("drawn")).filter("confirmed or drawn")
 
     def run(batch: pa.RecordBatch) -> dict:
         sets = [sorted(word_beginnings(t.as_py() or "")) for t in batch.column(0)]
@@ -122,7 +123,10 @@ def train(docs: DataFrame, labels: DataFrame, max_positives: int = MAX_POSITIVES
 
     rows = map_batches(chosen, run, "words string, confirmed boolean, drawn boolean").collect()
     split = lambda flag: sorted(r.words for r in rows if r[flag])
-    return fit(split("confirmed"), split("drawn"), toxic / max(total, 1))
+    confirmed, others = split("confirmed"), split("drawn")
+    if toxic and size and not (confirmed and others):
+        raise ValueError(f"{toxic} documents are labelled toxic, but the texts hold {len(confirmed)} of them and {len(others)} others to learn from")
+    return fit(confirmed, others, toxic / max(total, 1))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from edgepulse.llm import (
     embedding_dedup,
+    labelled,
     language_model,
     mixing,
     packing,
@@ -85,7 +86,6 @@ def test_fingerprints_and_groups(docs, texts, empty):
     assert {r.doc_id for r in simhash.keep_first(docs).collect()} == set(label)
 
 
-def test_crowded_tree_shards_lose_no_link(spark, monkeypatch):
 def test_first_document_is_chosen_by_row(spark):
     random = np.random.default_rng(8)
     a, b, c, d = (" ".join(f"w{i}" for i in random.integers(0, 10**6, 80)) for _ in range(4))
@@ -95,6 +95,7 @@ def test_first_document_is_chosen_by_row(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, a), (5, b), (0, c), (7, d), (0, "")])
 
 
+def test_crowded_tree_shards_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TREE_SIZE", 8)
     random = np.random.default_rng(2)
     marks = sorted({sum(1 << int(b) for b in random.choice(62, random.integers(0, 7), replace=False)) for _ in range(120)})
@@ -138,16 +139,6 @@ def test_quality_statistics(docs, texts, empty):
     assert quality_rules.judge(empty).count() == 0
 
 
-def test_mix_meets_targets(docs, texts, empty):
-    rows = mixing.mix_report(docs).collect()
-    assert {r.doc_id: r["size"] for r in rows} == {i: len(WORD.findall(t or "")) for i, t in enumerate(texts)}
-    assert all(0 <= r.taken <= 2 * r["size"] for r in rows)
-    by_source = {}
-    for r in rows:
-        target, taken = by_source.get(r.doc_id % 4, (r.target, 0))
-        by_source[r.doc_id % 4] = (target, taken + r.taken)
-    assert all(abs(target - taken) <= 1 for target, taken in by_source.values())
-    assert sum(t for t, _ in by_source.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
 def test_small_groups_have_limits_of_their_own(spark):
     random = np.random.default_rng(9)
     word = lambda n: "".join(random.choice(list("abcdefghijklmnop"), n))
@@ -159,6 +150,16 @@ def test_small_groups_have_limits_of_their_own(spark):
     assert [r.doc_id for r in quality_rules.judge(frame).collect() if not r.kept] == [365]
 
 
+def test_mix_meets_targets(docs, texts, empty):
+    rows = mixing.mix_report(docs).collect()
+    assert {r.doc_id: r["size"] for r in rows} == {i: len(WORD.findall(t or "")) for i, t in enumerate(texts)}
+    assert all(0 <= r.taken <= 2 * r["size"] for r in rows)
+    by_source = {}
+    for r in rows:
+        target, taken = by_source.get(r.doc_id % 4, (r.target, 0))
+        by_source[r.doc_id % 4] = (target, taken + r.taken)
+    assert all(abs(target - taken) <= 1 for target, taken in by_source.values())
+    assert sum(t for t, _ in by_source.values()) == pytest.approx(1.5 * sum(r["size"] for r in rows))
     assert sorted(rows) == sorted(mixing.mix_report(docs).collect())
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
@@ -257,6 +258,14 @@ def test_classifiers_on_held_out_rows(spark, data_dir):
         assert sum(a == b for a, b in rows) >= 0.95 * len(rows)
 
 
+def test_small_shares_still_draw_documents(spark, docs):
+    rows = spark.range(1 << 25).withColumnRenamed("id", "doc_id")
+    assert 0 < labelled.bounded_sample(rows, 100, 100 << 21).count() < 50
+    labels = spark.createDataFrame([(i, 1) for i in range(1000, 1010)], "doc_id long, toxic int")
+    with pytest.raises(ValueError, match="labelled toxic"):
+        toxicity.train(docs, labels)
+
+
 def test_classifiers_without_labels(docs, empty, spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for module in (toxicity, quality_model):
