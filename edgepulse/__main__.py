@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from edgepulse.plans.daily import DailyJobConfig, run_daily_job
+from edgepulse.plans.publish import SAVE_MODES
 
 
 def parse_args(argv: list[str]) -> DailyJobConfig:
@@ -25,6 +26,12 @@ def parse_args(argv: list[str]) -> DailyJobConfig:
     p.add_argument("--dimension-format", default="json")
     p.add_argument("--start-day", help="first directory day of a rerun (yyyy-MM-dd)")
     p.add_argument("--end-day", help="last directory day of a rerun (yyyy-MM-dd)")
+    p.add_argument("--save-mode", choices=SAVE_MODES, default="overwrite",
+                   help="append: add the rows and replace nothing; errorifexists: refuse an existing table")
+    p.add_argument("--output-format", default="parquet")
+    layout = p.add_mutually_exclusive_group()
+    layout.add_argument("--partition-column", action="append", help="partition the table by this column (repeatable)")
+    layout.add_argument("--flat", action="store_true", help="write an unpartitioned table")
     p.add_argument("--write-tasks", type=int)
     p.add_argument("--error-threshold", type=int, default=400)
     p.add_argument("--hit-value", action="append", help="cache status counted as a hit (repeatable)")
@@ -34,6 +41,8 @@ def parse_args(argv: list[str]) -> DailyJobConfig:
     kw = {}
     if a.hit_value:
         kw["hit_values"] = tuple(a.hit_value)
+    if a.flat or a.partition_column:
+        kw["partition_columns"] = tuple(a.partition_column or ())
     return DailyJobConfig(
         input_path=a.input,
         output_path=a.output,
@@ -44,6 +53,8 @@ def parse_args(argv: list[str]) -> DailyJobConfig:
         dimension_format=a.dimension_format,
         start_day=a.start_day,
         end_day=a.end_day,
+        save_mode=a.save_mode,
+        output_format=a.output_format,
         write_tasks=a.write_tasks,
         error_threshold=a.error_threshold,
         on_corrupt=a.on_corrupt,

@@ -146,3 +146,15 @@ def parsed_fields(line: Column, parsed: Column, screen: Column | None = None) ->
         "partial": partial,
         "fields": fields,
     }
+
+
+def mistyped_fields(line: Column, fields: dict[str, Column]) -> Column:
+    """Names of the declared keys whose values the typed parse rejected, in declared order.
+
+    ``line`` is one JSON object and ``fields`` its parsed fields, mistyped ones NULL: a key is
+    at fault when its field is NULL although the object holds a value other than null.
+    """
+    value = F.try_parse_json(line)
+    kind = lambda name: F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
+    names = [F.when(field.isNull() & (kind(name) != "VOID"), F.lit(name)) for name, field in fields.items()]
+    return F.array_compact(F.array(*names))

@@ -18,7 +18,7 @@ from edgepulse.functions.measures import (
     is_cache_hit,
     is_error,
 )
-from edgepulse.operators.rollup import APPROX_ACCURACY, LATENCY, global_latency_percentile, latency_histogram
+from edgepulse.operators.rollup import APPROX_ACCURACY, LATENCY, latency_histogram, rollup_histogram, summarize_histogram
 
 HEALTH_COLUMNS = (
     "rows_read",
@@ -58,15 +58,17 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int = 4) -> Co
 
 
 def health_from_histogram(hist: DataFrame) -> DataFrame:
-    """Whole-input health from a latency histogram of any grouping keys."""
-    totals = hist.agg(
-        F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("rows_read"),
-        F.coalesce(F.sum("hits"), F.lit(0)).cast("long").alias("cache_hits"),
-        F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("errors"),
+    """Whole-input health from a latency histogram of any grouping keys.
+
+    The histogram is read once: totals and percentile both come from its rows added up to one
+    per distinct latency, which also bounds the single ordered window. No rows give zeros.
+    """
+    total = summarize_histogram(rollup_histogram(hist, ()), (), (0.95,), ("latency_p",)).select(
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(name) for c, name in (
+            ("request_count", "rows_read"), ("cache_hit_count", "cache_hits"), ("error_count", "errors"))],
+        "latency_p",
     )
-    p95 = global_latency_percentile(hist, 0.95)
-    row = combine_rows(totals, p95)
-    return row.select(
+    return total.select(
         "rows_read",
         "cache_hits",
         "errors",

@@ -17,7 +17,7 @@ of the group's non-null latencies <= v; the comparison is done in integers
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,19 +75,19 @@ def summarize_histogram(
     keys: Sequence[str] = GROUP_KEYS,
     percentiles: Sequence[float] = PERCENTILES,
     names: Sequence[str] = PERCENTILE_COLUMNS,
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Totals, exact percentiles and mean latency per group of a histogram."""
+    """Totals, exact percentiles and mean latency per group of a histogram.
+
+    The histogram may have finer keys than ``keys``. ``extra`` names further aggregates over
+    its rows, such as the distinct values of such a key.
+    """
     lat = F.col(LATENCY)
     with_latency = F.when(lat.isNotNull(), F.col("requests")).otherwise(F.lit(0).cast("long"))
     part = Window.partitionBy(*keys) if keys else Window.partitionBy()
     running = part.orderBy(lat.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = hist.select(
-        *keys,
-        LATENCY,
-        "requests",
-        "bytes_sum",
-        "hits",
-        "errors",
+        "*",
         F.sum(with_latency).over(running).alias("cum"),
         F.sum(with_latency).over(part).alias("total"),
     )
@@ -107,6 +107,7 @@ def summarize_histogram(
         *pct_cols,
         F.try_divide(lat_sum.cast("double"), lat_cnt.cast("double")).alias("latency_avg_ms"),
         lat_cnt.alias("latency_count"),
+        *[column.alias(name) for name, column in (extra or {}).items()],
     )
 
 
@@ -218,33 +219,13 @@ def region_daily_latency(norm: DataFrame, percentiles: str = "exact", accuracy:
     )
 
 
-def global_latency_percentile(hist: DataFrame, p: float = 0.95) -> DataFrame:
-    """Exact percentile of all non-null latency from a histogram of any keys.
-
-    The histogram is first rolled up to one row per distinct latency value, so
-    the single ordered window sees a bounded number of rows.
-    """
-    by_value = hist.groupBy(LATENCY).agg(F.sum("requests").alias("requests"))
-    lat = F.col(LATENCY)
-    running = Window.orderBy(lat.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_latency = F.when(lat.isNotNull(), F.col("requests")).otherwise(F.lit(0).cast("long"))
-    staged = by_value.select(
-        LATENCY,
-        F.sum(with_latency).over(running).alias("cum"),
-        F.sum(with_latency).over(Window.partitionBy()).alias("total"),
-    )
-    f = _fraction(p)
-    reached = lat.isNotNull() & (F.col("cum") * F.lit(f.denominator) >= F.col("total") * F.lit(f.numerator))
-    return staged.agg(F.min(F.when(reached, lat)).cast("double").alias("latency_p"))
-
-
-def rollup_histogram(hist: DataFrame, keys: Sequence[str], period_column: str, period: Column) -> DataFrame:
-    """Re-key a histogram to a coarser period (for example ISO weeks).
+def rollup_histogram(hist: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Re-key a histogram to coarser groups (for example ISO weeks, or none at all).
 
-    Summing counts per (keys, period, latency) keeps the percentiles of the
-    coarser groups exact; percentiles are never averaged across days.
+    Summing counts per (keys, latency) keeps the percentiles of the coarser
+    groups exact; percentiles are never averaged.
     """
-    return hist.groupBy(*keys, period.alias(period_column), LATENCY).agg(
+    return hist.groupBy(*keys, LATENCY).agg(
         F.sum("requests").alias("requests"),
         F.sum("bytes_sum").alias("bytes_sum"),
         F.sum("hits").alias("hits"),
@@ -260,7 +241,7 @@ def region_weekly_metrics(
     """Region metrics per ISO week (weeks start on Monday), exact percentiles."""
     daily = latency_histogram(norm, GROUP_KEYS, hit_values, error_threshold)
     week = F.date_trunc("week", F.col("dt").try_cast("date")).cast("date").cast("string")
-    weekly = rollup_histogram(daily, ("edge_region",), "week_start", week)
+    weekly = rollup_histogram(daily, ("edge_region", week.alias("week_start")))
     out = with_ratios(summarize_histogram(weekly, ("edge_region", "week_start")))
     return out.select(
         "edge_region",

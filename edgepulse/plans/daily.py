@@ -10,32 +10,32 @@ Plan (one scan of the raw logs per run):
    region-day metrics and the whole-input health figures. It is persisted,
    because both the table write and the run record read it;
 4. region-day metrics from the histogram, enriched with the dimension, are
-   clustered by the write keys and written (static or dynamic overwrite);
-5. the run record is built from the persisted histogram and appended.
+   clustered by the write keys and written; the rows are counted as they are written;
+5. the run record is built from those counts and the persisted histogram, and appended.
 
-A failure before step 5 raises and leaves no run record. Rerunning with the
-same inputs rewrites the same partitions, so a rerun after a failed attempt
-leaves the table as if the job ran once.
+A failure before step 5 raises and leaves no run record. With the default save
+mode, rerunning with the same inputs rewrites the same partitions, so a rerun
+after a failed attempt leaves the table as if the job ran once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from edgepulse.functions.jsonlines import parse_struct, parsed_fields, text_screen
 from edgepulse.functions.measures import DEFAULT_ERROR_THRESHOLD, DEFAULT_HIT_VALUES, is_cache_hit, is_error
 from edgepulse.functions.timeparse import day_key, event_time
 from edgepulse.operators.enrich import BROADCAST_ROW_LIMIT, enrich_with_regions
-from edgepulse.operators.health import aggregate_summary, combine_rows, health_from_histogram
+from edgepulse.operators.health import combine_rows, health_from_histogram
 from edgepulse.operators.rollup import GROUP_KEYS, LATENCY, with_ratios, summarize_histogram
-from edgepulse.plans.publish import DEFAULT_PARTITION_COLUMNS, append_run_record, publish_table
+from edgepulse.plans.publish import DEFAULT_PARTITION_COLUMNS, SAVE_MODES, append_run_record, publish_table
 from edgepulse.schemas import ENRICHED_SCHEMA, REGION_DAY_SCHEMA, RUN_RECORD_SCHEMA, conform
 from edgepulse.sources.rawlogs import read_raw_lines, read_typed_logs
 from edgepulse.sources.tables import read_dimension
@@ -48,7 +48,9 @@ class DailyJobConfig:
     """Parameters of one run. Paths are URIs any Hadoop file system accepts.
 
     ``start_day``/``end_day`` restrict the run to those directory days and
-    switch the write to dynamic overwrite. ``on_corrupt="keep"`` counts lines
+    switch the write to dynamic overwrite. ``save_mode="append"`` adds the run's rows
+    to the table and replaces nothing; ``"errorifexists"`` refuses an existing table.
+    Without ``partition_columns`` the table is flat. ``on_corrupt="keep"`` counts lines
     that are one JSON object with mistyped fields (those fields NULL) in the
     metrics; they are still reported as corrupt. ``run_id``, ``started_at`` and
     ``finished_at`` pin the run identity and times (for replays and backfills);
@@ -63,6 +65,7 @@ class DailyJobConfig:
     dimension_path: str | None = None
     dimension_format: str = "json"
     output_format: str = "parquet"
+    save_mode: str = "overwrite"
     partition_columns: Sequence[str] = DEFAULT_PARTITION_COLUMNS
     write_tasks: int | None = None
     start_day: str | None = None
@@ -86,7 +89,9 @@ class DailyJobConfig:
             raise ValueError("metrics_path is required when metrics are enabled")
         if (self.start_day is None) != (self.end_day is None):
             raise ValueError("give both start_day and end_day, or neither")
-        if self.overwrite_mode == "dynamic" and "dt" not in self.partition_columns:
+        if self.save_mode not in SAVE_MODES:
+            raise ValueError(f"save_mode must be one of {SAVE_MODES}, not {self.save_mode!r}")
+        if self.save_mode == "overwrite" and self.overwrite_mode == "dynamic" and "dt" not in self.partition_columns:
             raise ValueError("a day-range run needs dt among the partition columns, or it would replace other days")
         if self.on_corrupt not in ON_CORRUPT:
             raise ValueError(f"on_corrupt must be one of {ON_CORRUPT}, not {self.on_corrupt!r}")
@@ -210,42 +215,39 @@ def run_daily_job(spark: SparkSession, config: DailyJobConfig) -> DailyJobResult
     try:
         valid = valid_histogram(hist, config.on_corrupt)
         metrics = conform(with_ratios(summarize_histogram(valid, GROUP_KEYS)), REGION_DAY_SCHEMA)
-        metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            dim = read_dimension(spark, config.dimension_path, config.dimension_format)
-            enriched = enrich_with_regions(metrics, dim, config.join_strategy, config.broadcast_row_limit)
-            enriched = conform(enriched, ENRICHED_SCHEMA)
-            publish_table(
-                enriched,
-                config.output_path,
-                config.partition_columns,
-                config.output_format,
-                "overwrite",
-                config.overwrite_mode,
-                config.write_tasks,
-            )
-            finished = _dt.datetime.now(_dt.timezone.utc)
-
-            if config.started_at and config.finished_at:
-                started = _dt.datetime.fromisoformat(config.started_at)
-                finished = _dt.datetime.fromisoformat(config.finished_at)
-            record = build_run_record(
-                hist,
-                metrics,
-                run_id=run_id,
-                on_corrupt=config.on_corrupt,
-                started_at=config.started_at or _iso(started),
-                finished_at=config.finished_at or _iso(finished),
-                duration_seconds=round((finished - started).total_seconds(), 3),
-                input_path=config.input_path,
-                output_path=config.output_path,
-                spark_app_id=spark.conf.get("spark.app.id", None),
-            )
-            row = record.first()
-            record_df = spark.createDataFrame([row], RUN_RECORD_SCHEMA)
-            append_run_record(record_df, config.metrics_path or "", config.metrics_enabled)
-        finally:
-            metrics.unpersist()
+        dim = read_dimension(spark, config.dimension_path, config.dimension_format)
+        enriched = enrich_with_regions(metrics, dim, config.join_strategy, config.broadcast_row_limit)
+        written = Observation("published rows")
+        publish_table(
+            conform(enriched, ENRICHED_SCHEMA),
+            config.output_path,
+            config.partition_columns,
+            config.output_format,
+            config.save_mode,
+            config.overwrite_mode,
+            config.write_tasks,
+            written,
+        )
+        finished = _dt.datetime.now(_dt.timezone.utc)
+
+        if config.started_at and config.finished_at:
+            started = _dt.datetime.fromisoformat(config.started_at)
+            finished = _dt.datetime.fromisoformat(config.finished_at)
+        record = build_run_record(
+            hist,
+            written.get,
+            run_id=run_id,
+            on_corrupt=config.on_corrupt,
+            started_at=config.started_at or _iso(started),
+            finished_at=config.finished_at or _iso(finished),
+            duration_seconds=round((finished - started).total_seconds(), 3),
+            input_path=config.input_path,
+            output_path=config.output_path,
+            spark_app_id=spark.conf.get("spark.app.id", None),
+        )
+        row = record.first()
+        record_df = spark.createDataFrame([row], RUN_RECORD_SCHEMA)
+        append_run_record(record_df, config.metrics_path or "", config.metrics_enabled)
     finally:
         hist.unpersist()
     return DailyJobResult(run_id, config.output_path, config.metrics_path if config.metrics_enabled else None, row)
@@ -253,7 +255,7 @@ def run_daily_job(spark: SparkSession, config: DailyJobConfig) -> DailyJobResult
 
 def build_run_record(
     hist: DataFrame,
-    metrics: DataFrame,
+    written: Mapping[str, int],
     run_id: str,
     on_corrupt: str = "drop",
     started_at: str | None = None,
@@ -263,28 +265,25 @@ def build_run_record(
     output_path: str | None = None,
     spark_app_id: str | None = None,
 ) -> DataFrame:
-    """The one-row run record from the run histogram and the region-day rows.
+    """The one-row run record from the run histogram and the counts of the write.
 
-    ``rows_read``: normalized rows; ``rows_written``: sum of request counts;
-    ``output_rows``: region-day rows; ``corrupt_rows``: corrupt lines (kept
-    or not);
-    ``distinct_regions``: distinct non-null regions of the aggregate.
+    ``rows_read``: normalized rows; ``corrupt_rows``: corrupt lines (kept or not);
+    ``distinct_regions``: distinct non-null regions. From ``written``, as observed by
+    ``publish_table``: ``output_rows``, the region-day rows, and ``rows_written``, the
+    requests they stand for.
     """
     corrupt = hist.agg(
         F.coalesce(F.sum(F.when(F.col("kind") != F.lit(VALID), F.col("requests"))), F.lit(0))
         .cast("long")
         .alias("corrupt_rows")
     )
-    health = health_from_histogram(valid_histogram(hist, on_corrupt))
-    summary = aggregate_summary(metrics).select(
-        F.col("requests_represented").alias("rows_written"), "output_rows", "distinct_regions"
-    )
-    row = combine_rows(health, summary, corrupt)
+    valid = valid_histogram(hist, on_corrupt)
+    regions = valid.agg(F.count_distinct("edge_region").alias("distinct_regions"))
+    row = combine_rows(health_from_histogram(valid), regions, corrupt)
     return row.select(
         F.lit(run_id).alias("run_id"),
         "rows_read",
-        "rows_written",
-        "output_rows",
+        *[F.lit(written[name]).cast("long").alias(name) for name in ("rows_written", "output_rows")],
         "corrupt_rows",
         "distinct_regions",
         "global_cache_hit_ratio",

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 # Files of an unpartitioned table, at most.
 DEFAULT_FLAT_FILES = 8
 DEFAULT_PARTITION_COLUMNS = ("dt", "edge_region")
+SAVE_MODES = ("overwrite", "append", "errorifexists")
 
 
 def cluster_for_write(df: DataFrame, partition_columns: Sequence[str], write_tasks: int | None = None) -> DataFrame:
@@ -36,14 +38,22 @@ def publish_table(
     mode: str = "overwrite",
     overwrite: str = "static",
     write_tasks: int | None = None,
+    written: Observation | None = None,
 ) -> str:
-    """Write ``df`` to ``path`` and return the path.
+    """Write region-day rows to ``path`` and return the path.
 
     ``overwrite="static"`` replaces the whole table (a full rebuild).
     ``overwrite="dynamic"`` replaces only the partitions present in ``df`` and
     keeps every other partition (a rerun of some days). Both are idempotent: a
-    rerun after a failed attempt leaves the table as if written once.
+    rerun after a failed attempt leaves the table as if written once. With
+    ``mode="append"`` rows are added and nothing is replaced, so a repeated run adds them
+    again.
+
+    ``written`` observes the rows as the last tasks write them: ``output_rows`` and
+    ``rows_written``, the requests they stand for.
     """
+    if mode not in SAVE_MODES:
+        raise ValueError(f"mode must be one of {SAVE_MODES}, not {mode!r}")
     if not path:
         raise ValueError("an output path is required")
     if overwrite not in ("static", "dynamic"):
@@ -51,6 +61,9 @@ def publish_table(
     if overwrite == "dynamic" and mode == "overwrite" and not partition_columns:
         raise ValueError("a dynamic overwrite needs partition columns; without them it would replace the whole table")
     laid_out = cluster_for_write(df, partition_columns, write_tasks)
+    if written is not None:
+        requests = F.coalesce(F.sum("request_count"), F.lit(0)).cast("long").alias("rows_written")
+        laid_out = laid_out.observe(written, F.count(F.lit(1)).alias("output_rows"), requests)
     writer = laid_out.write.mode(mode).format(fmt).option("partitionOverwriteMode", overwrite)
     if partition_columns:
         writer = writer.partitionBy(*partition_columns)

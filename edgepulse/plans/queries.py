@@ -14,9 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgepulse.operators import enrich, health, normalize, parsing, reports, rollup, runs
+from edgepulse.operators import (
+    audit,
+    capacity,
+    content,
+    dashboard,
+    enrich,
+    health,
+    normalize,
+    parsing,
+    reach,
+    reports,
+    rollup,
+    runs,
+    sessions,
+)
 from edgepulse.plans.daily import DailyJobConfig, run_daily_job
 from edgepulse.plans.publish import publish_table
+from edgepulse.plans.quarantine import archive_lines, read_quarantine
 from edgepulse.schemas import ENRICHED_SCHEMA, TYPED_LOG_SCHEMA, column_names, conform
 from edgepulse.session import scratch_path
 from edgepulse.sources.rawlogs import read_typed_logs
@@ -353,3 +368,49 @@ def region_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per region, day and HTTP status class."""
     return reports.region_status_breakdown(_normalized(spark, tables_dir))
+
+
+# --- dashboards, clients, content and capacity ---------------------------------
+
+
+def qoe_dashboard_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All metrics for the whole network and per day, tier, tier and day, and region."""
+    return dashboard.dashboard_rollup(_normalized(spark, tables_dir), _dimension(spark, tables_dir, "edge_regions"))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's requests grouped into sessions that a 30-minute pause ends."""
+    return sessions.client_sessions(_normalized(spark, tables_dir))
+
+
+def client_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clients per region and network by day, week and month, from a stored table of daily summaries."""
+    path = scratch_path(spark, "client-summaries")
+    reach.client_summaries(_normalized(spark, tables_dir)).write.parquet(path)
+    return reach.client_reach(spark.read.parquet(path))
+
+
+def uncached_content_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, the 20 resources that served the most bytes without a cache hit."""
+    return content.uncached_content_ranking(_normalized(spark, tables_dir))
+
+
+def region_bandwidth_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly 95th-percentile and peak five-minute bandwidth per region."""
+    return capacity.region_bandwidth_p95(_normalized(spark, tables_dir))
+
+
+# --- raw logs against the published table, and their repair ----------------------
+
+
+def published_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region-days of the published table that are missing, outdated or without logs."""
+    logged = normalize.normalize_logs(parsing.valid_log_lines(_log_lines(spark, tables_dir)))
+    return audit.published_table_audit(logged, read_published(spark, table_path(tables_dir, "published_aggregates")))
+
+
+def quarantine_corrupt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines archived as typed rows; returns the corrupt ones that were set aside."""
+    path = scratch_path(spark, "line-archive")
+    archive_lines(_log_lines(spark, tables_dir), path)
+    return read_quarantine(spark, path)

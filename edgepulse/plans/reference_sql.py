@@ -472,6 +472,120 @@ FROM norm GROUP BY ALL"""
 )
 
 
+def _metrics_columns(hits: str = _DEFAULT_HITS, threshold: int = 400) -> str:
+    """The metric expressions alone, without group columns and FROM."""
+    select = _metrics_select(hits, threshold)
+    return select[select.index("count(*)") : select.index("\nFROM norm")]
+
+
+QOE_DASHBOARD_ROLLUP_SQL = (
+    _normalized()
+    + f""", dim AS ({_dedup_dimension("edge_regions")}),
+tiered AS (SELECT n.*, d.region_tier FROM norm n LEFT JOIN dim d ON n.edge_region = d.edge_region)
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT '{level}' AS level, {tier} AS region_tier, {region} AS edge_region, {day} AS dt, {_metrics_columns()}\n"
+        f"FROM tiered GROUP BY {groups}"
+        for level, tier, region, day, groups in (
+            ("total", "NULL", "NULL", "NULL", "()"),
+            ("day", "NULL", "NULL", "dt", "dt"),
+            ("tier", "region_tier", "NULL", "NULL", "region_tier"),
+            ("tier_day", "region_tier", "NULL", "dt", "region_tier, dt"),
+            ("region", "region_tier", "edge_region", "NULL", "region_tier, edge_region"),
+        )
+    )
+)
+
+CLIENT_SESSIONS_SQL = (
+    _normalized()
+    + f""", timed AS (SELECT * FROM norm WHERE client_ip IS NOT NULL AND event_ts IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN event_ts <= lag(event_ts) OVER (PARTITION BY client_ip ORDER BY event_ts) + INTERVAL 30 MINUTE
+                 THEN 0 ELSE 1 END AS opens FROM timed
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY client_ip ORDER BY event_ts) AS session FROM marked
+)
+SELECT client_ip, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*)::BIGINT AS request_count,
+  sum(bytes)::BIGINT AS bytes_served, count(*) FILTER (WHERE {_HIT.format(hits=_DEFAULT_HITS)})::BIGINT AS cache_hit_count,
+  count(*) FILTER (WHERE status >= 400)::BIGINT AS error_count, count(DISTINCT edge_region)::BIGINT AS regions,
+  quantile_disc(time_taken_ms, 0.95)::DOUBLE AS latency_p95_ms
+FROM numbered GROUP BY client_ip, session"""
+)
+
+UNCACHED_CONTENT_RANKING_SQL = (
+    _normalized()
+    + f""", requests AS (
+  SELECT edge_region, split_part(uri, '?', 1) AS resource, bytes, NOT {_HIT.format(hits=_DEFAULT_HITS)} AS uncached
+  FROM norm WHERE uri IS NOT NULL
+), resources AS (
+  SELECT edge_region, resource, count(*)::BIGINT AS request_count, count(*) FILTER (WHERE uncached)::BIGINT AS uncached_count,
+         sum(bytes) FILTER (WHERE uncached)::BIGINT AS uncached_bytes
+  FROM requests GROUP BY edge_region, resource
+)
+SELECT edge_region, row_number() OVER (PARTITION BY edge_region ORDER BY uncached_bytes DESC, resource)::INTEGER
+         AS resource_rank, resource, request_count, uncached_count, uncached_bytes
+FROM resources WHERE uncached_count > 0 QUALIFY resource_rank <= 20"""
+)
+
+# Every interval of the month is spelt out, those without requests with zero bytes.
+REGION_BANDWIDTH_P95_SQL = (
+    _normalized()
+    + """, busy AS (
+  SELECT edge_region, time_bucket(INTERVAL 5 MINUTE, event_ts) AS started, sum(bytes) AS bytes
+  FROM norm WHERE event_ts IS NOT NULL GROUP BY ALL
+), months AS (SELECT DISTINCT edge_region, date_trunc('month', started)::TIMESTAMP AS month FROM busy),
+intervals AS (
+  SELECT edge_region, month, unnest(generate_series(month, month + INTERVAL 1 MONTH - INTERVAL 5 MINUTE, INTERVAL 5 MINUTE)) AS started
+  FROM months
+), filled AS (
+  SELECT i.edge_region, i.month, coalesce(b.bytes, 0)::BIGINT AS bytes
+  FROM intervals i LEFT JOIN busy b ON b.edge_region = i.edge_region AND b.started = i.started
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY edge_region, month ORDER BY bytes) AS position,
+         count(*) OVER (PARTITION BY edge_region, month) AS intervals FROM filled
+)
+SELECT edge_region, strftime(month, '%Y-%m') AS month, sum(bytes)::BIGINT AS bytes_served,
+       min(bytes) FILTER (WHERE position * 100 >= intervals * 95)::DOUBLE * 8 / 300 AS p95_bps, max(bytes)::DOUBLE * 8 / 300 AS peak_bps
+FROM ranked GROUP BY edge_region, month"""
+)
+
+PUBLISHED_TABLE_AUDIT_SQL = (
+    normalized_lines_cte()
+    + f""", logged AS (
+  SELECT nullif(edge_region, '') AS region, dt AS day, count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS bytes,
+         count(*) FILTER (WHERE {_HIT.format(hits=_DEFAULT_HITS)})::BIGINT AS hits,
+         count(*) FILTER (WHERE status >= 400)::BIGINT AS errors
+  FROM norm GROUP BY ALL
+), stored AS (
+  SELECT nullif(edge_region, '') AS region, dt AS day, sum(request_count)::BIGINT AS requests, sum(bytes_served)::BIGINT AS bytes,
+         sum(cache_hit_count)::BIGINT AS hits, sum(error_count)::BIGINT AS errors
+  FROM published_aggregates GROUP BY ALL
+), compared AS (
+  SELECT coalesce(l.region, s.region) AS edge_region, coalesce(l.day, s.day) AS dt,
+    CASE WHEN s.requests IS NULL THEN 'missing' WHEN l.requests IS NULL THEN 'no_logs'
+         WHEN (l.requests, l.bytes, l.hits, l.errors) IS DISTINCT FROM (s.requests, s.bytes, s.hits, s.errors)
+         THEN 'outdated' END AS finding,
+    l.requests AS logged_requests, s.requests AS published_requests, l.bytes AS logged_bytes, s.bytes AS published_bytes
+  FROM logged l FULL JOIN stored s ON l.region IS NOT DISTINCT FROM s.region AND l.day IS NOT DISTINCT FROM s.day
+)
+SELECT * FROM compared WHERE finding IS NOT NULL"""
+)
+
+_AT_FAULT = ", ".join(f"CASE WHEN NOT ok_{name} THEN '{name}' END" for name in _FIELDS.replace('"', "").split(", "))
+
+QUARANTINE_CORRUPT_LINES_SQL = (
+    "WITH "
+    + _LINE_CHECKS
+    + f""", at_fault AS (
+  SELECT file_name, line_number, list_filter([{_AT_FAULT}], lambda name: name IS NOT NULL) AS fields FROM checked
+)
+SELECT file_name, line_number, p.dt, l.line, CASE WHEN is_object THEN 'field_type' ELSE 'not_an_object' END AS reason,
+       CASE WHEN is_object THEN fields END AS bad_fields
+FROM parsed p JOIN log_lines l USING (file_name, line_number) JOIN at_fault USING (file_name, line_number) WHERE corrupt"""
+)
+
+
 # Query name -> reference SQL, for every query whose result is exactly defined.
 REFERENCE_SQL = {
     "normalize_logs": NORMALIZE_LOGS_SQL,
@@ -522,4 +636,10 @@ REFERENCE_SQL = {
     "health_check_traffic": HEALTH_CHECK_TRAFFIC_SQL,
     "region_method_mix": REGION_METHOD_MIX_SQL,
     "region_status_breakdown": REGION_STATUS_BREAKDOWN_SQL,
+    "qoe_dashboard_rollup": QOE_DASHBOARD_ROLLUP_SQL,
+    "client_sessions": CLIENT_SESSIONS_SQL,
+    "uncached_content_ranking": UNCACHED_CONTENT_RANKING_SQL,
+    "region_bandwidth_p95": REGION_BANDWIDTH_P95_SQL,
+    "published_table_audit": PUBLISHED_TABLE_AUDIT_SQL,
+    "quarantine_corrupt_lines": QUARANTINE_CORRUPT_LINES_SQL,
 }

@@ -8,6 +8,8 @@ of adding to it.
 
 * ``run_json_ingest``: raw line records to normalized rows, with a per-batch
   corrupt-line tally. Stateless.
+* ``run_dedup_ingest``: the same rows, but every record once, however often and
+  however late exporters deliver it.
 * ``run_histogram_stream``: the latency histogram of the batch rollups kept as
   Spark streaming state, all rows kept however late; each batch appends the
   new values of the keys it changed (update mode), and readers take the latest
@@ -37,7 +39,7 @@ from edgepulse.operators.health import health_from_histogram
 from edgepulse.operators.normalize import normalize_logs
 from edgepulse.operators.rollup import GROUP_KEYS, LATENCY, with_ratios, latency_histogram, summarize_histogram
 from edgepulse.plans.publish import publish_table
-from edgepulse.schemas import ENRICHED_SCHEMA, REGION_DAY_SCHEMA, TYPED_LOG_SCHEMA, conform
+from edgepulse.schemas import ENRICHED_SCHEMA, NORMALIZED_COLUMNS, REGION_DAY_SCHEMA, TYPED_LOG_SCHEMA, conform
 
 LINE_RECORD_SCHEMA = "file_name string, line_number bigint, line string, dt string"
 
@@ -124,6 +126,40 @@ def read_ingest_quality(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(f"{output_path}/quality")
 
 
+RECORD_HASH = "record_hash"
+
+
+def run_dedup_ingest(
+    spark: SparkSession,
+    source_path: str,
+    output_path: str,
+    checkpoint_path: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    trigger: str | None = None,
+) -> StreamingQuery | None:
+    """Raw line records to normalized rows, each distinct record once.
+
+    Records are the same when all normalized columns are equal (NULL equals NULL), wherever
+    and whenever they were delivered; rows that only share a request id all stay. No record is
+    dropped for being late or for an unreadable time, so the stream's state remembers every
+    record it has seen, as 32 bytes each plus its day. The state survives restarts. It grows
+    with the table: set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB
+    provider to keep it on disk, and ``spark.sql.shuffle.partitions`` for its final size
+    before the first run.
+    """
+    lines = read_stream(spark, source_path, LINE_RECORD_SCHEMA, fmt, max_files_per_trigger)
+    rows = normalize_logs(parsing.valid_log_lines(lines))
+    # event_ts follows from timestamp. Explicit nulls keep a missing field apart from others.
+    record = F.to_json(F.struct(*[c for c in NORMALIZED_COLUMNS if c != "event_ts"]), {"ignoreNullFields": "false"})
+    once = rows.withColumn(RECORD_HASH, F.unhex(F.sha2(record, 256))).dropDuplicates(["dt", RECORD_HASH])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.drop(RECORD_HASH).write.mode("overwrite").parquet(_batch_dir(output_path, batch_id))
+
+    return _run(once.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint_path, trigger)
+
+
 # --- region-day state, all rows kept -----------------------------------------------
 
 

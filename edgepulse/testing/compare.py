@@ -26,6 +26,8 @@ def _norm(v, digits: int = 9):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted(v.items()))
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

@@ -140,3 +140,37 @@ def test_keep_mode_matches_partial_parse_of_the_tables(spark, data_dir):
     drop = valid_histogram(hist, "drop").agg({"requests": "sum"}).first()[0]
     keep = valid_histogram(hist, "keep").agg({"requests": "sum"}).first()[0]
     assert keep > drop
+
+
+def test_append_adds_rows_and_replaces_nothing(spark, workdir, raw_tree):
+    uri = f"file://{workdir}"  # locations are URIs, for input and outputs alike
+    config = DailyJobConfig(f"file://{raw_tree}", f"{uri}/out", f"{uri}/runs", save_mode="append", output_format="orc", partition_columns=("dt",))
+    for run in (1, 2):
+        record = run_daily_job(spark, config).record
+        assert (record.output_rows, record.rows_written) == (4, 5)
+        assert read_published(spark, f"{uri}/out", fmt="orc").count() == 4 * run
+    with pytest.raises(ValueError):
+        run_daily_job(spark, _config(workdir, raw_tree, save_mode="replace"))
+    with pytest.raises(Exception):
+        run_daily_job(spark, _config(workdir, raw_tree, save_mode="errorifexists"))
+
+
+def test_run_stopped_between_partitions_leaves_no_record(spark, workdir, raw_tree):
+    os.makedirs(os.path.join(workdir, "out"))
+    # A file where a day's directory has to go stops the run while it moves partitions into place.
+    _write(os.path.join(workdir, "out", "dt=2025-11-02"), ["in the way"])
+    with pytest.raises(Exception, match="2025-11-02"):
+        run_daily_job(spark, _config(workdir, raw_tree, overwrite="dynamic"))
+    assert not os.path.exists(os.path.join(workdir, "runs"))
+    run_daily_job(spark, _config(workdir, raw_tree))
+    once = run_daily_job(spark, _config(workdir, raw_tree, output_path=os.path.join(workdir, "once"), metrics_path=os.path.join(workdir, "other")))
+    assert sorted(read_published(spark, os.path.join(workdir, "out")).collect(), key=str) == sorted(read_published(spark, once.output_path).collect(), key=str)
+    assert spark.read.json(os.path.join(workdir, "runs")).count() == 1
+
+
+def test_hour_folders_belong_to_their_day(spark, workdir, raw_tree):
+    line = _line("2025-11-02T05:00:00Z", "us-1", 200, 100)
+    _write(os.path.join(raw_tree, "dt=2025-11-02", "hour=05", "c.jsonl"), [line, line])
+    _write(os.path.join(raw_tree, "dt=2025-11-01", "hour=05", "d.jsonl"), [line])
+    result = run_daily_job(spark, _config(workdir, raw_tree, start_day="2025-11-02", end_day="2025-11-02"))
+    assert [(r.edge_region, r.dt, r.request_count) for r in read_published(spark, result.output_path).collect()] == [("us-1", "2025-11-02", 3)]

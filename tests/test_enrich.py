@@ -39,7 +39,7 @@ def test_strategies_agree_and_keep_every_row(spark, strategy):
     if strategy == "broadcast":
         assert "BroadcastHashJoin" in plan
     if strategy == "shuffle":
-        assert "SortMergeJoin" in plan or "AdaptiveSparkPlan" in plan
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
 def test_auto_picks_by_row_limit(spark):

@@ -50,3 +50,9 @@ def test_approx_health_within_rank_error_on_tables(spark, data_dir):
     target = math.ceil(0.95 * n)
     ranks = [i + 1 for i, v in enumerate(values) if round(v, 2) == approx.global_latency_p95_ms]
     assert ranks and min(abs(r - target) for r in ranks) <= math.ceil(n / 10000)
+
+
+def test_exact_health_reads_the_logs_once(spark, workdir):
+    _logs(spark, 5, 1).write.parquet(f"{workdir}/norm")
+    plan = health.global_health(spark.read.parquet(f"{workdir}/norm"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

@@ -1,8 +1,21 @@
-"""Content classes of request URIs."""
+"""Reports on hand-computed rows, with ties and NULL regions."""
 
 from pyspark.sql import functions as F
 
-from edgepulse.operators.reports import health_check_traffic, region_status_breakdown, uri_class
+from edgepulse.operators.reports import (
+    day_report,
+    dedup_requests,
+    duplicate_request_ids,
+    error_rate_ranking,
+    health_check_traffic,
+    late_row_report,
+    region_error_trend,
+    region_status_breakdown,
+    uri_class,
+    worst_region_per_day,
+)
+from edgepulse.operators.normalize import normalize_logs
+from edgepulse.schemas import ENRICHED_SCHEMA, TYPED_LOG_SCHEMA, conform
 
 
 def test_uri_classes(spark):
@@ -35,3 +48,37 @@ def test_health_check_clients(spark):
     norm = spark.createDataFrame([("eu-1", "2025-11-02", c, u) for c, u in rows], "edge_region string, dt string, client_ip string, uri string")
     row = health_check_traffic(norm).first()
     assert (row.request_count, row.health_check_requests, row.health_check_clients) == (6, 4, 2)
+
+
+PUBLISHED = [
+    ("b", "d1", 0.5, 10.0), (None, "d1", 0.5, 11.0), ("a", "d1", 0.5, 12.0), ("c", "d1", 0.9, 13.0), ("d", "d1", 0.0, None), ("a", "d2", 0.25, 9.0),
+]
+
+
+def _published(spark):
+    return conform(spark.createDataFrame(PUBLISHED, "edge_region string, dt string, error_rate double, latency_p95_ms double"), ENRICHED_SCHEMA)
+
+
+def test_error_rankings_order_ties_by_region(spark):
+    ranked = {(r.dt, r.error_rank): r.edge_region for r in error_rate_ranking(_published(spark)).collect()}
+    assert ranked == {("d1", 1): "c", ("d1", 2): "a", ("d1", 3): "b", ("d1", 4): None, ("d1", 5): "d", ("d2", 1): "a"}
+    report = day_report(_published(spark), "d1").collect()
+    assert [(r.row_order, r.edge_region, r.latency_p95_ms) for r in report] == [(1, "c", 13.0), (2, "a", 12.0), (3, "b", 10.0), (4, None, 11.0), (5, "d", None)]
+    tied = _published(spark).where("edge_region in ('a', 'b', 'd')")
+    assert sorted((r.dt, r.edge_region) for r in worst_region_per_day(tied).collect()) == [("d1", "a"), ("d2", "a")]
+
+
+def test_trend_compares_with_the_previous_day(spark):
+    got = {(r.edge_region, r.dt): (r.previous_dt, r.error_rate_change, r.latency_p95_change_ms) for r in region_error_trend(_published(spark)).collect()}
+    assert got["a", "d2"] == ("d1", -0.25, -3.0) and got[None, "d1"] == (None, None, None)
+
+
+def test_late_and_repeated_rows(spark):
+    row = lambda ts, request, region="r", day="2025-11-03": (ts, None, None, None, 200, None, 1, None, region, request, day)
+    rows = [row("2025-11-03T01:00:00Z", "x"), row("2025-11-03T01:00:00Z", "x"), row("2025-11-01T01:00:00Z", "x", "s"), row("2025-11-04T00:00:00+02:00", "y"),
+            row("2025-11-04T00:00:00Z", None), row("?", None), row("2025-11-03T00:00:00Z", "z", day=None)]
+    logs = spark.createDataFrame(rows, TYPED_LOG_SCHEMA)
+    late, = late_row_report(logs).collect()
+    assert tuple(late) == ("2025-11-03", 6, 3, 1, 1, 1, 2)
+    assert [tuple(r) for r in duplicate_request_ids(logs).collect()] == [("x", 3, 2, 2)]
+    assert dedup_requests(normalize_logs(logs)).count() == 6

@@ -2,11 +2,15 @@
 
 import json
 import os
+import tempfile
+
+from pyspark.sql import Observation
 
 from edgepulse.__main__ import parse_args
 from edgepulse.operators.rollup import GROUP_KEYS, with_ratios, summarize_histogram
 from edgepulse.plans.daily import valid_histogram, prepare_lines, build_run_record, run_histogram
-from edgepulse.schemas import REGION_DAY_SCHEMA, RUN_RECORD_SCHEMA, conform
+from edgepulse.plans.publish import publish_table
+from edgepulse.schemas import ENRICHED_SCHEMA, RUN_RECORD_SCHEMA, conform
 from edgepulse.sources.rawlogs import read_raw_lines
 
 THREE = [
@@ -26,8 +30,10 @@ def _tree(workdir, lines):
 
 def _record(spark, root):
     hist = run_histogram(prepare_lines(read_raw_lines(spark, root)), ["HIT", "TCP_HIT"], 400)
-    metrics = conform(with_ratios(summarize_histogram(valid_histogram(hist), GROUP_KEYS)), REGION_DAY_SCHEMA)
-    return build_run_record(hist, metrics, run_id="r-1")
+    metrics = conform(with_ratios(summarize_histogram(valid_histogram(hist), GROUP_KEYS)), ENRICHED_SCHEMA)
+    written = Observation()
+    publish_table(metrics, tempfile.mkdtemp(prefix="edgepulse-test-"), written=written)
+    return build_run_record(hist, written.get, run_id="r-1")
 
 
 def test_three_rows_record(spark, workdir):
@@ -61,3 +67,12 @@ def test_command_line_arguments():
     assert (cfg.input_path, cfg.output_path, cfg.metrics_enabled) == ("in", "out", False)
     assert cfg.overwrite_mode == "dynamic" and cfg.hit_values == ("HIT",) and cfg.error_threshold == 500
     cfg.validate()
+
+
+def test_command_line_table_settings():
+    base = ["--input", "in", "--output", "out", "--no-metrics"]
+    cfg = parse_args(base)
+    assert (cfg.save_mode, cfg.output_format, tuple(cfg.partition_columns)) == ("overwrite", "parquet", ("dt", "edge_region"))
+    cfg = parse_args([*base, "--save-mode", "append", "--output-format", "orc", "--partition-column", "dt"])
+    assert (cfg.save_mode, cfg.output_format, cfg.partition_columns) == ("append", "orc", ("dt",))
+    assert parse_args([*base, "--flat"]).partition_columns == ()

@@ -107,3 +107,21 @@ def test_compacted_state_reads_the_same(spark, workdir):
     after = {r.edge_region: r.request_count for r in S.metrics_from_state(spark, state).collect()}
     assert after == {"a": 4, "b": 1}
     assert S.compact_histogram_state(spark, state) > upto
+
+
+def test_repeated_deliveries_count_once_across_restarts(spark, workdir):
+    source, out, ckpt = (os.path.join(workdir, n) for n in ("src", "out", "ckpt"))
+    record = '{"edge_region": "a", "timestamp": "%s", "request_id": "1"%s}'
+    first, late = record % ("2025-11-05T10:00:00Z", ""), record % ("2025-10-01T10:00:00Z", ', "bytes": 0')
+    same = '{"bytes": null, "request_id": "1", "timestamp": "2025-11-05T10:00:00Z", "edge_region": "a", "pop": 3}'
+    arrivals = [
+        [("f1", first), ("f1", first), ("f1", record % ("unreadable", ""))],
+        [("f2", same), ("f2", late), ("f2", record % ("2025-11-05T10:00:00Z", ', "method": "GET"')), ("f2", "damaged")],
+        [("f3", late), ("f3", record % ("unreadable", "")), ("f3", "")],
+    ]
+    for i, lines in enumerate(arrivals):
+        rows = [(name, n, line, "2025-11-05") for n, (name, line) in enumerate(lines)]
+        spark.createDataFrame(rows, S.LINE_RECORD_SCHEMA).write.parquet(os.path.join(source, str(i)))
+        S.run_dedup_ingest(spark, source, out, ckpt)
+    got = sorted((r.timestamp, str(r.method)) for r in S.read_batch_table(spark, out).collect())
+    assert got == [("2025-10-01T10:00:00Z", "None"), ("2025-11-05T10:00:00Z", "GET"), ("2025-11-05T10:00:00Z", "None"), ("unreadable", "None")]
