@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgepulse.llm import (
+    disclosure,
     embedding_dedup,
     language_model,
     mixing,
@@ -76,3 +77,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left in every document after passages of earlier documents are removed."""
     return repeated_passages.removal_report(_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the words beside it that give it away."""
+    return disclosure.protection_report(_table(spark, tables_dir, "documents"))
