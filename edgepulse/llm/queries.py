@@ -13,9 +13,11 @@ from edgepulse.llm import (
     quality_model,
     quality_rules,
     repeated_passages,
+    resampling,
     simhash,
     token_counts,
     toxicity,
+    whitening,
 )
 from edgepulse.llm.tokens import tokenizer_path
 from edgepulse.session import scratch_path
@@ -82,3 +84,13 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, and the words beside it that give it away."""
     return disclosure.protection_report(_table(spark, tables_dir, "documents"))
+
+
+def target_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document, and the draw of a tenth that resembles the benchmark texts."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its eight leading whitened components."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
