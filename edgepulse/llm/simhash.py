@@ -189,6 +189,8 @@ def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int
     kinds = rows.groupBy(F.col("doc_id").alias("odd_id"), F.col("text_key").alias("odd_key"), place.eqNullSafe(F.col("first")).alias("stays")).count()
     # Most documents are the only one of their group and need no entry.
     odd = staged(kinds.filter("not stays or count > 1").select("odd_id", "odd_key", "stays"), "simhash-odd")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("odd_id")) & (F.xxhash64("text") == F.col("odd_key"))
-    repeated = docs.join(odd.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Aliases keep the documents' own columns apart from these, whatever their names.
+    docs, odd = docs.alias("d"), odd.alias("o")
+    same = F.col("d.doc_id").cast("long").eqNullSafe(F.col("o.odd_id")) & (F.xxhash64("d.text") == F.col("o.odd_key"))
+    repeated = docs.join(odd.filter("o.stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(odd, same, "left_anti").union(repeated)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, max_positives: int = MAX_POSITIVES
     known = staged(training_labels(labels, "toxic"), "toxicity-labels")
     total, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     ids = bounded_sample(known.filter("label = 1"), max_positives, toxic).select("doc_id", F.lit(True).alias("confirmed"))
-    rest = docs.filter(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
+    rest = docs.select("doc_id", "text").filter(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
     size = docs.count()
     unlabelled = drawn(F.col("doc_id"), "unlabelled", max_unlabelled, size)
     # The ids are bounded by max_positives, so they may be broadcast.
@@ -145,5 +145,10 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that the model does not call toxic, with all their columns."""
-    toxic = F.udf(lambda text: model.score(text or "") >= 0.5, "boolean", useArrow=True)
-    return docs.filter(~toxic(F.col("text").cast("string")))
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(t.as_py() or "") < 0.5 for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
