@@ -50,6 +50,11 @@ VIEW_QUERIES = (
     "enrich_large_dimension",
     "error_rate_ranking",
     "region_error_trend",
+    "qoe_dashboard_rollup",
+    "client_sessions",
+    "uncached_content_ranking",
+    "region_bandwidth_p95",
+    "published_table_audit",
     "global_health_exact",
     "global_health_approx",
     "output_reconciliation",
