@@ -10,6 +10,7 @@ from edgepulse.operators.audit import published_table_audit
 from edgepulse.operators.normalize import normalize_logs
 from edgepulse.plans.quarantine import archive_lines, read_archive, read_quarantine
 from edgepulse.schemas import ENRICHED_SCHEMA, LOG_FIELDS, TYPED_LOG_SCHEMA, conform
+from edgepulse.sources.rawlogs import read_typed_logs
 
 # Made-up damaged lines for the test, with what is wrong with each.
 LINES = [
@@ -31,6 +32,8 @@ def test_every_line_is_archived_quarantined_or_blank(spark, workdir):
         assert (counts.lines, counts.archived, counts.quarantined, counts.blank) == (7, 1, 5, 1)
         kept = read_archive(spark, f"{workdir}/archive")
         assert kept.schema == TYPED_LOG_SCHEMA and [(r.edge_region, r.status, r.dt) for r in kept.collect()] == [("eu-1", 200, "2025-11-01")]
+        again = read_typed_logs(spark, f"{workdir}/archive/outcome=archived")
+        assert again.collect() == kept.collect()
         aside = read_quarantine(spark, f"{workdir}/archive").collect()
         assert sorted((r.line_number, r.dt, r.line, r.reason, r.bad_fields) for r in aside) == [
             (i, rows[i][3], line, reason, bad) for i, (line, reason, bad) in enumerate(LINES) if reason not in (None, "blank")]
