@@ -13,10 +13,13 @@ document. Work grows in proportion to the text; no two documents are ever compar
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,8 @@ PAGE_BITS = 15
 PAGE_TASKS = 64
 # A task passes on its counts whenever it holds this many anchors.
 HELD_ANCHORS = 4_000_000
+# Documents are searched for passages in pieces of about this much text.
+PIECE_BYTES = 4 << 20
 SHARD_PASSAGES = 50_000
 # An anchor in more documents than this is split by window.
 CROWDED_DOCUMENTS = 50_000
@@ -51,11 +56,25 @@ class _WordHashes(dict):
 _HASHES = _WordHashes()
 
 
-def passages(words: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with the same least anchor: anchor hash, first window, end of the windows."""
-    count = len(words) - window + 1
-    if count < 1:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+class Passages(NamedTuple):
+    """Runs of neighbouring windows with the same least anchor, over the words of several documents in a row."""
+
+    words: list[bytes]
+    document: np.ndarray
+    anchor: np.ndarray
+    begin: np.ndarray  # first window
+    end: np.ndarray  # end of the windows
+    start: np.ndarray  # first window, counted from the document's first word
+
+
+def passages(texts: Iterable[bytes], window: int = WINDOW) -> Passages:
+    """All passages of ``texts``, found for all of them at once."""
+    split = [t.split() for t in texts]
+    words = list(chain.from_iterable(split))
+    lengths = np.fromiter(map(len, split), np.int64, len(split))
+    if len(words) < window:
+        none = np.empty(0, np.int64)
+        return Passages(words, none, none.view(np.uint64), none, none, none)
     if len(_HASHES) > CACHE_WORDS:
         _HASHES.clear()
     hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
@@ -63,9 +82,28 @@ def passages(words: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.n
     for i in range(ANCHOR):
         anchors = (anchors ^ hashes[i : i + len(anchors)]) * np.uint64(0x9E3779B97F4A7C15)
         anchors ^= anchors >> np.uint64(29)
-    least = np.lib.stride_tricks.sliding_window_view(anchors, window - ANCHOR + 1).min(axis=1)
-    first = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1))
-    return least[first], first, np.append(first[1:], count)
+    count = len(words) - window + 1
+    least = anchors[:count].copy()
+    for i in range(1, window - ANCHOR + 1):
+        np.minimum(least, anchors[i : i + count], out=least)
+    owner = np.repeat(np.arange(len(split)), lengths)
+    # Windows that reach into the next document part the runs of one from those of the other.
+    inside = owner[:count] == owner[window - 1 :]
+    change = np.flatnonzero((least[1:] != least[:-1]) | (inside[1:] != inside[:-1])) + 1
+    begin, end = np.append(0, change), np.append(change, count)
+    begin, end = begin[inside[begin]], end[inside[begin]]
+    document = owner[begin]
+    return Passages(words, document, least[begin], begin, end, begin - (np.cumsum(lengths) - lengths)[document])
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into pieces of about ``PIECE_BYTES`` of text (their last column); long texts stay whole."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES)) + 1
+        for a, b in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            if b > a:
+                yield batch.slice(a, b - a)
 
 
 def _cells(anchors: np.ndarray) -> np.ndarray:
@@ -97,13 +135,17 @@ def repeated_anchors(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> np.nd
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                found.append(_cells(np.unique(passages(text.as_py().split())[0])).ravel())
-                held += len(found[-1])
-                if held > HELD_ANCHORS:
-                    yield _counted_pages(found)
-                    found, held = [], 0
+        for piece in _pieces(batches):
+            runs = passages(piece.column(0).to_pylist())
+            order = np.lexsort((runs.anchor, runs.document))
+            document, anchor = runs.document[order], runs.anchor[order]
+            # An anchor counts once for each document.
+            new = np.append(True, (document[1:] != document[:-1]) | (anchor[1:] != anchor[:-1]))[: len(order)]
+            found.append(_cells(anchor[new]).ravel())
+            held += len(found[-1])
+            if held > HELD_ANCHORS:
+                yield _counted_pages(found)
+                found, held = [], 0
         if held:
             yield _counted_pages(found)
 
@@ -125,19 +167,35 @@ def repeated_anchors(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> np.nd
     return tables.reshape(2, -1)
 
 
-def shared_passages(words: list[bytes], tables: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """First window, shard and words of each passage of a document that others may hold too."""
-    anchors, begins, ends = passages(words)
-    cells = _cells(anchors)
+def shared_passages(piece: pa.RecordBatch, tables: np.ndarray) -> pa.RecordBatch:
+    """Shard, words and holders of each passage that documents outside of ``piece`` (doc_id, text_key, text) may hold too.
+
+    Passages that several documents of the piece hold come once, so a very common one
+    reaches its shard once per piece, not once per document.
+    """
+    runs = passages(piece.column(2).to_pylist())
+    cells = _cells(runs.anchor)
     repeated, crowded = (tables[:, cells >> 3] >> (cells & 7) & 1).all(axis=1)
-    for i in np.flatnonzero(repeated):
-        a, b = int(begins[i]), int(ends[i])
-        if crowded[i]:
-            for at in range(a, b):
-                window = b" ".join(words[at : at + WINDOW])
-                yield at, int(np.uint64(xxhash.xxh64_intdigest(window)).view(np.int64)), window
-        else:
-            yield a, int(anchors[i].view(np.int64)), b" ".join(words[a : b + WINDOW - 1])
+    whole, split = np.flatnonzero(repeated & ~crowded.astype(bool)), np.flatnonzero(repeated & crowded)
+    many = runs.end[split] - runs.begin[split]
+    run = np.concatenate((whole, np.repeat(split, many)))
+    step = np.concatenate((np.zeros(len(whole), np.int64), np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)))
+    begin = runs.begin[run] + step
+    end = np.where(np.arange(len(run)) < len(whole), runs.end[run], begin + 1) + WINDOW - 1
+    texts = [b" ".join(runs.words[a:b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+    shard = runs.anchor[run]
+    shard[len(whole) :] = np.fromiter(map(xxhash.xxh64_intdigest, texts[len(whole) :]), np.uint64, len(run) - len(whole))
+    numbers: dict[bytes, int] = {}
+    which = np.fromiter((numbers.setdefault(t, len(numbers)) for t in texts), np.int64, len(texts))
+    shards = np.zeros(len(numbers), np.uint64)
+    shards[which] = shard
+    order = np.argsort(which, kind="stable")
+    document = pa.array(runs.document[run][order])
+    start = pa.array((runs.start[run] + step)[order], pa.int32())
+    holders = pa.StructArray.from_arrays([piece.column(0).take(document), piece.column(1).take(document), start], ["doc_id", "text_key", "start"])
+    offsets = pa.array(np.append(0, np.cumsum(np.bincount(which, minlength=len(numbers)))), pa.int32())
+    lists = pa.ListArray.from_arrays(offsets, holders)
+    return pa.RecordBatch.from_arrays([pa.array(shards.view(np.int64)), pa.array(list(numbers), pa.binary()), lists], ["shard", "passage", "holders"])
 
 
 def first_documents(texts: list[bytes], firsts: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -175,19 +233,18 @@ def removable_windows(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> Data
     docs = docs.filter("doc_id is not null").select("doc_id", "text_key", "text")
     tables = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, crowded))
 
-    def cut(batch: pa.RecordBatch) -> dict:
-        out: dict[str, list] = {k: [] for k in ("doc_id", "text_key", "start", "shard", "passage")}
-        for doc_id, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-            for passage in shared_passages(text.as_py().split(), tables.value):
-                for k, v in zip(out, (doc_id, key, *passage), strict=True):
-                    out[k].append(v)
-        return out
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches):
+            yield shared_passages(piece, tables.value)
 
-    found = map_batches(docs, cut, "doc_id long, text_key long, start int, shard long, passage binary")
+    found = docs.mapInArrow(cut, "shard long, passage binary, holders array<struct<doc_id:long,text_key:long,start:int>>")
     # The shard and another 64-bit hash stand for a passage when results are brought back.
     found = staged(found.withColumn("mark", F.xxhash64("passage")), "passages-found")
-    distinct = found.groupBy("passage", "mark", "shard").agg(F.min("doc_id").alias("first"), (F.min("doc_id") < F.max("doc_id")).alias("copied"))
     shards = max(found.count() // SHARD_PASSAGES, 1)
+    ids = F.col("holders.doc_id")
+    spread = found.select("shard", "mark", "passage", F.array_min(ids).alias("low"), F.array_max(ids).alias("high")).repartition(shards, "shard")
+    # Grouped where they lie: rows of one passage share a shard.
+    distinct = spread.groupBy("shard", "mark", "passage").agg(F.min("low").alias("first"), (F.min("low") < F.max("high")).alias("copied"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
@@ -208,11 +265,11 @@ def removable_windows(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> Data
         keys = [pa.array(whole[k].to_numpy()[owners]) for k in ("shard", "mark")]
         yield pa.RecordBatch.from_arrays([*keys, lists], ["shard", "mark", "runs"])
 
-    verdicts = distinct.repartition(shards, "shard").mapInArrow(
-        search, "shard long, mark long, runs array<struct<low:int,high:int,first:long>>")
+    verdicts = distinct.mapInArrow(search, "shard long, mark long, runs array<struct<low:int,high:int,first:long>>")
     earlier = F.filter("runs", lambda r: r["first"] < F.col("doc_id"))
     moved = F.transform(earlier, lambda r: F.struct((r["low"] + F.col("start")).alias("low"), (r["high"] + F.col("start")).alias("high")))
-    hits = found.select("doc_id", "text_key", "start", "shard", "mark").join(staged(verdicts, "passages-first"), ["shard", "mark"])
+    hits = found.select("shard", "mark", "holders").join(staged(verdicts, "passages-first"), ["shard", "mark"])
+    hits = hits.select("runs", F.inline("holders"))
     hits = hits.select("doc_id", "text_key", moved.alias("cuts")).filter(F.size("cuts") > 0)
     return staged(hits.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("cuts")).alias("cuts")), "passages-removable")
 
@@ -227,11 +284,13 @@ def kept_words(words: list[bytes], cuts: pa.Scalar) -> np.ndarray:
     return np.cumsum(change[:-1]) == 0
 
 
-def _with_windows(docs: DataFrame, crowded: int) -> DataFrame:
-    keyed = docs.withColumns({"text": text_bytes(F.col("text")), "text_key": F.xxhash64(F.col("text"))})
-    cuts = removable_windows(keyed.select(F.col("doc_id").cast("long"), "text_key", "text"), crowded)
-    cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), "cuts")
-    return keyed.join(cuts, (F.col("doc_id") == F.col("cut_id")) & (F.col("text_key") == F.col("cut_key")), "left")
+def _with_cuts(docs: DataFrame, crowded: int) -> DataFrame:
+    """Each document as the struct ``passage_row``, with its ``passage_cuts`` (null: none)."""
+    key = F.xxhash64("text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"), text_bytes(F.col("text")).alias("text"))
+    cuts = removable_windows(texts, crowded).select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), F.col("cuts").alias("passage_cuts"))
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("passage_row"), F.col("doc_id").cast("long").alias("row_id"), key.alias("row_key"))
+    return rows.join(cuts, (F.col("row_id") == F.col("cut_id")) & (F.col("row_key") == F.col("cut_key")), "left").select("passage_row", "passage_cuts")
 
 
 def removal_report(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> DataFrame:
@@ -251,7 +310,8 @@ def removal_report(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> DataFra
             out["kept_sha256"].append(hashlib.sha256(b" ".join([words[i] for i in np.flatnonzero(kept)])).hexdigest())
         return {"doc_id": batch.column(0)} | out
 
-    rows = _with_windows(docs.select("doc_id", "text"), crowded).select(F.col("doc_id").cast("long"), "text", "cuts")
+    rows = _with_cuts(docs.select("doc_id", "text"), crowded)
+    rows = rows.select(F.col("passage_row.doc_id").cast("long").alias("doc_id"), text_bytes(F.col("passage_row.text")).alias("text"), "passage_cuts")
     return map_batches(rows, run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
@@ -262,19 +322,18 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> DataFra
     are joined by one space.
     """
     columns = docs.columns
-    rest = F.struct(*[F.col(c) for c in columns]).alias("passage_row")
+    at = columns.index("text")
 
-    def trim(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        out = []
-        for text, runs in zip(texts, cuts, strict=True):
-            words = text.as_py().split()
-            kept = kept_words(words, runs)
-            out.append(b" ".join([words[i] for i in np.flatnonzero(kept)]).decode())
-        return pa.array(out, pa.string())
-
-    shorter = F.arrow_udf(trim, "string")
-    joined = _with_windows(docs.select("doc_id", "text", rest), crowded)
-    cut, same = joined.filter("cuts is not null"), joined.filter("cuts is null")
-    pick = lambda rows, text: rows.select(*[text.alias(c) if c == "text" else F.col("passage_row")[c].alias(c) for c in columns])
-    cut = cut.withColumn("shorter", shorter("text", "cuts")).filter("shorter != ''")
-    return pick(cut, F.col("shorter")).union(pick(same, F.col("passage_row.text")))
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, cuts = batch.column(at).to_pylist(), batch.column(len(columns))
+            for i in np.flatnonzero(cuts.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                words = texts[i].encode().split()
+                kept = kept_words(words, cuts[i])
+                texts[i] = b" ".join([words[k] for k in np.flatnonzero(kept)]).decode()
+            rows = batch.select(range(len(columns))).set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            emptied = pc.and_(cuts.is_valid(), pc.equal(pc.fill_null(rows.column(at), ""), ""))
+            yield rows.filter(pc.invert(emptied))
+
+    joined = _with_cuts(docs, crowded)
+    return joined.select(*[F.col("passage_row")[c].alias(c) for c in columns], "passage_cuts").mapInArrow(trim, docs.schema)
