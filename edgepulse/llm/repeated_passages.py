@@ -35,25 +35,15 @@ TABLE_BITS = 27
 # Table cells are counted in pages, by this many tasks.
 PAGE_BITS = 15
 PAGE_TASKS = 64
+TABLE_PAGES, PAGE_BYTES = 2 << TABLE_BITS - PAGE_BITS, 1 << PAGE_BITS - 3
 # A task passes on its counts whenever it holds this many anchors.
 HELD_ANCHORS = 4_000_000
 # Documents are searched for passages in pieces of about this much text.
 PIECE_BYTES = 4 << 20
-SHARD_PASSAGES = 50_000
+# One index holds whole shards up to about this many passages.
+INDEX_PASSAGES = 25_000
 # An anchor in more documents than this is split by window.
 CROWDED_DOCUMENTS = 50_000
-CACHE_WORDS = 200_000
-
-
-class _WordHashes(dict):
-    """Hashes of words, computed once each."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
 
 
 class Passages(NamedTuple):
@@ -75,9 +65,7 @@ def passages(texts: Iterable[bytes], window: int = WINDOW) -> Passages:
     if len(words) < window:
         none = np.empty(0, np.int64)
         return Passages(words, none, none.view(np.uint64), none, none, none)
-    if len(_HASHES) > CACHE_WORDS:
-        _HASHES.clear()
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     anchors = np.zeros(len(words) - ANCHOR + 1, np.uint64)
     for i in range(ANCHOR):
         anchors = (anchors ^ hashes[i : i + len(anchors)]) * np.uint64(0x9E3779B97F4A7C15)
@@ -127,8 +115,8 @@ def _counted_pages(found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(out)
 
 
-def repeated_anchors(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> np.ndarray:
-    """Bits of all table cells hit by more than one document, and of those hit by more than ``crowded``.
+def repeated_anchors(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bits of all table cells hit by more than one document; then pages with cells hit by more than ``crowded``, and their bits.
 
     Their size is fixed, so they may go through the driver to every task.
     """
@@ -161,13 +149,15 @@ def repeated_anchors(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> np.nd
             yield pa.RecordBatch.from_arrays([pa.array([page], pa.int32()), *(pa.array([b]) for b in bits)], ["page", "repeated", "crowded"])
 
     pages = docs.select("text").mapInArrow(count, "page int, once binary, more binary, counts binary").repartition(PAGE_TASKS, "page")
-    tables = np.zeros((2, 2 << TABLE_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
-    for row in pages.mapInArrow(add_up, "page int, repeated binary, crowded binary").collect():  # at most 8192 pages
-        tables[0, row.page], tables[1, row.page] = (np.frombuffer(b, np.uint8) for b in (row.repeated, row.crowded))
-    return tables.reshape(2, -1)
+    repeated, busy = np.zeros((TABLE_PAGES, PAGE_BYTES), np.uint8), {}
+    for row in pages.mapInArrow(add_up, "page int, repeated binary, crowded binary").collect():  # at most TABLE_PAGES
+        repeated[row.page] = np.frombuffer(row.repeated, np.uint8)
+        if any(row.crowded):
+            busy[row.page] = np.frombuffer(row.crowded, np.uint8)
+    return repeated, np.array(list(busy), np.int64), np.array(list(busy.values()), np.uint8).reshape(-1, PAGE_BYTES)
 
 
-def shared_passages(piece: pa.RecordBatch, tables: np.ndarray) -> pa.RecordBatch:
+def shared_passages(piece: pa.RecordBatch, repeats: np.ndarray, crowds: np.ndarray) -> pa.RecordBatch:
     """Shard, words and holders of each passage that documents outside of ``piece`` (doc_id, text_key, text) may hold too.
 
     Passages that several documents of the piece hold come once, so a very common one
@@ -175,8 +165,8 @@ def shared_passages(piece: pa.RecordBatch, tables: np.ndarray) -> pa.RecordBatch
     """
     runs = passages(piece.column(2).to_pylist())
     cells = _cells(runs.anchor)
-    repeated, crowded = (tables[:, cells >> 3] >> (cells & 7) & 1).all(axis=1)
-    whole, split = np.flatnonzero(repeated & ~crowded.astype(bool)), np.flatnonzero(repeated & crowded)
+    repeated, crowded = ((table.reshape(-1)[cells >> 3] >> (cells & 7) & 1).all(axis=0) for table in (repeats, crowds))
+    whole, split = np.flatnonzero(repeated & ~crowded), np.flatnonzero(repeated & crowded)
     many = runs.end[split] - runs.begin[split]
     run = np.concatenate((whole, np.repeat(split, many)))
     step = np.concatenate((np.zeros(len(whole), np.int64), np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)))
@@ -228,29 +218,49 @@ def _runs(passage: np.ndarray, place: np.ndarray, first: np.ndarray) -> np.ndarr
     return np.concatenate(([0], np.flatnonzero(new) + 1)) if len(passage) else np.empty(0, np.int64)
 
 
+def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by shard, in tables of whole shards with about ``INDEX_PASSAGES`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        size += batch.num_rows
+        if size >= INDEX_PASSAGES:
+            rows = pa.Table.from_batches(held)
+            shard = rows["shard"].to_numpy()
+            if end := int(np.searchsorted(shard, shard[-1])):
+                yield rows.slice(0, end)
+                held, size = rows.slice(end).to_batches(), size - end
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def removable_windows(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> DataFrame:
     """doc_id, text_key and ``cuts``: runs [low, high) of windows that a document with a smaller id holds too."""
     docs = docs.filter("doc_id is not null").select("doc_id", "text_key", "text")
     tables = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, crowded))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, pages, bits = tables.value
+        crowds = np.zeros_like(repeated)
+        crowds[pages] = bits
         for piece in _pieces(batches):
-            yield shared_passages(piece, tables.value)
+            yield shared_passages(piece, repeated, crowds)
 
     found = docs.mapInArrow(cut, "shard long, passage binary, holders array<struct<doc_id:long,text_key:long,start:int>>")
     # The shard and another 64-bit hash stand for a passage when results are brought back.
     found = staged(found.withColumn("mark", F.xxhash64("passage")), "passages-found")
-    shards = max(found.count() // SHARD_PASSAGES, 1)
     ids = F.col("holders.doc_id")
-    spread = found.select("shard", "mark", "passage", F.array_min(ids).alias("low"), F.array_max(ids).alias("high")).repartition(shards, "shard")
+    spread = found.select("shard", "mark", "passage", F.array_min(ids).alias("low"), F.array_max(ids).alias("high")).repartition("shard")
     # Grouped where they lie: rows of one passage share a shard.
     distinct = spread.groupBy("shard", "mark", "passage").agg(F.min("low").alias("first"), (F.min("low") < F.max("high")).alias("copied"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if not rows:
-            return
-        whole = pa.Table.from_batches(rows)
+        for whole in _whole_shards(batches):
+            yield from verdicts_of(whole)
+
+    def verdicts_of(whole: pa.Table) -> Iterator[pa.RecordBatch]:
         passage, place, first, shared = first_documents(whole["passage"].to_pylist(), whole["first"].to_numpy())
         wanted = np.flatnonzero(shared | whole["copied"].to_numpy()[passage])
         passage, place, first = passage[wanted], place[wanted], first[wanted]
@@ -265,7 +275,7 @@ def removable_windows(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> Data
         keys = [pa.array(whole[k].to_numpy()[owners]) for k in ("shard", "mark")]
         yield pa.RecordBatch.from_arrays([*keys, lists], ["shard", "mark", "runs"])
 
-    verdicts = distinct.mapInArrow(search, "shard long, mark long, runs array<struct<low:int,high:int,first:long>>")
+    verdicts = distinct.sortWithinPartitions("shard").mapInArrow(search, "shard long, mark long, runs array<struct<low:int,high:int,first:long>>")
     earlier = F.filter("runs", lambda r: r["first"] < F.col("doc_id"))
     moved = F.transform(earlier, lambda r: F.struct((r["low"] + F.col("start")).alias("low"), (r["high"] + F.col("start")).alias("high")))
     hits = found.select("shard", "mark", "holders").join(staged(verdicts, "passages-first"), ["shard", "mark"])
