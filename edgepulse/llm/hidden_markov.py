@@ -35,12 +35,14 @@ class HiddenMarkov:
             out[order[:rows]] += np.log10(total)
         return out
 
-    def counts(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, steps and symbols by state, over segments of the sequences."""
-        start, step, emit = np.zeros_like(self.start), np.zeros_like(self.step), np.zeros_like(self.emit.T)
+    def counts(self, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Expected starts, steps and symbols by state over segments of the sequences, and the segments' log10 likelihood."""
+        start, step, emit, likelihood = np.zeros_like(self.start), np.zeros_like(self.step), np.zeros_like(self.emit.T), 0.0
         segments = [s[a : a + SEGMENT] if len(s) > SEGMENT else s for s in sequences for a in range(0, max(len(s), 1), SEGMENT)]
         segments = sorted((s for s in segments if len(s)), key=len, reverse=True)
         by_symbol = np.ascontiguousarray(self.emit.T)
+        # A product with ones adds up short rows faster than a sum along them.
+        ones = np.ones((len(self.start), 1))
         for at in range(0, len(segments), SEGMENTS_AT_ONCE):
             steps = list(_positions(segments[at : at + SEGMENTS_AT_ONCE]))
             forward, seen = [], []
@@ -48,7 +50,9 @@ class HiddenMarkov:
                 state = forward[-1][:rows] @ self.step if forward else self.start[None, :]
                 seen.append(by_symbol[symbols])
                 state = state * seen[-1]
-                forward.append(state / state.sum(axis=1, keepdims=True))
+                total = state @ ones
+                likelihood += float(np.log10(total).sum())
+                forward.append(state / total)
             weights = [None] * len(steps)
             behind = np.ones((steps[-1][1], len(self.start)))
             for t in range(len(steps) - 1, -1, -1):
@@ -56,11 +60,11 @@ class HiddenMarkov:
                 if len(behind) < rows:
                     behind = np.concatenate((behind, np.ones((rows - len(behind), len(self.start)))))
                 share = forward[t] * behind
-                share /= share.sum(axis=1, keepdims=True)
+                share /= share @ ones
                 weights[t] = share
                 if t:
                     ahead = seen[t] * behind
-                    scale = ((forward[t - 1][:rows] @ self.step) * ahead).sum(axis=1, keepdims=True)
+                    scale = ((forward[t - 1][:rows] @ self.step) * ahead) @ ones
                     ahead /= scale
                     step += self.step * (forward[t - 1][:rows].T @ ahead)
                     behind = ahead @ self.step.T
@@ -68,7 +72,7 @@ class HiddenMarkov:
             symbols, shares = np.concatenate([s for s, _ in steps]), np.concatenate(weights)
             for k in range(len(self.start)):
                 emit[:, k] += np.bincount(symbols, weights=shares[:, k], minlength=len(emit))
-        return start, step, emit.T
+        return start, step, emit.T, likelihood
 
 
 def _positions(sequences: list[np.ndarray]):

@@ -1,15 +1,20 @@
 """Score documents with a hidden Markov language model trained on the corpus.
 
 Words are counted over all training documents. The most frequent ones are symbols of
-the model; every other word shares one symbol and is told apart by its own count. Of
-these counts, tasks get a bounded number of the largest; a join looks up the rest. States are trained by Baum-Welch:
-partitions return expected counts, Spark adds them up, and the next round uses the
-sums. A document's score is the exact probability of its whole word sequence.
+the model, more of them the larger the vocabulary; every other word shares one symbol
+and is told apart by its own count. Of these counts, tasks get the largest; a join looks
+up the rest. States are trained by Baum-Welch on all training documents: partitions
+return expected counts, Spark adds them up, and the next round uses the sums. The first
+rounds each read another part of the documents and update a running average, so the
+model has moved many times once every document was read; then whole rounds follow
+until the likelihood settles. A document's score is the exact probability of its whole
+word sequence.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -23,14 +28,16 @@ from edgepulse.llm.common import fold, map_batches, staged, text_bytes
 from edgepulse.llm.hidden_markov import HiddenMarkov, first_guess, from_counts
 
 HELD_OUT_FOLD = 1
-SYMBOL_WORDS = 8_000
-# Counts sent to every task; rarer words are looked up in a join.
+# Symbols of the model: this many times the square root of the number of distinct words.
+SYMBOL_GROWTH = 16
+# Counts sent to every task, or those of all symbols if they are more; rarer words are looked up in a join.
 LISTED_WORDS = 200_000
 STATES = 8
-# Baum-Welch rounds on a bounded sample that give the starting point, then over all training documents.
-SAMPLE_DOCUMENTS = 1500
-SAMPLE_ROUNDS = 15
-ROUNDS = 2
+# The first sweep over the documents updates the model after each of so many parts.
+PARTS = 16
+# Whole rounds end when one gains less than this a token (log10), or after the last one allowed.
+SETTLED = 0.01
+ROUNDS = 10
 # The end of a text is counted like a word; no word holds a space.
 END = b" "
 OTHER, END_SYMBOL = 0, 1
@@ -53,23 +60,41 @@ def count_words(docs: DataFrame) -> DataFrame:
     return staged(part.groupBy("word").agg(F.sum("n").alias("n")), "lm-words")
 
 
-def encode(docs: DataFrame, listed: dict[bytes, int], counts: np.ndarray) -> DataFrame:
-    """Per document: its symbols (16-bit, end included), the listed words among the others, and the unlisted ones.
+def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
+    """Words with their counts, most frequent first: all those above the least count that at most ``most`` words exceed.
+
+    A histogram of counts, 64 steps to each doubling, finds that count, so no more
+    than ``most`` words leave their partitions.
+    """
+    step = F.floor(F.log2("n") * 64)
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).toPandas().sort_values("step", ascending=False)
+    fits = steps["step"][steps["words"].cumsum() <= most]
+    if fits.empty:
+        return [], np.empty(0)
+    found = counts.filter(step >= int(fits.iloc[-1])).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return found["word"].to_pylist(), found["n"].to_numpy().astype(float)
+
+
+def encode(docs: DataFrame, listed: dict[bytes, int], counts: np.ndarray, symbols: int) -> DataFrame:
+    """Per document: its symbols (32-bit, end included), the listed words among the others, and the unlisted ones.
 
     ``listed`` ranks words by frequency and ``counts`` holds their counts; the first
-    SYMBOL_WORDS ranks are symbols of their own.
+    ``symbols`` ranks are symbols of their own. ``part`` deals texts to the parts of
+    the first sweep.
     """
     shared = docs.sparkSession.sparkContext.broadcast((listed, np.log10(counts + 0.5)))
 
     def run(batch: pa.RecordBatch) -> dict:
         rank, logs = shared.value
-        out: dict[str, list] = {k: [] for k in ("symbols", "listed", "listed_logs", "others")}
+        out: dict[str, list] = {k: [] for k in ("part", "symbols", "listed", "listed_logs", "others")}
         for text in batch.column(3):
-            words = words_of(text.as_py())
+            plain = text.as_py()
+            words = words_of(plain)
+            out["part"].append(zlib.crc32(plain) % PARTS)
             ranks = np.fromiter(map(rank.get, words, repeat(-1)), np.int64, len(words))
-            own = (ranks >= 0) & (ranks < SYMBOL_WORDS)
-            middle = ranks[ranks >= SYMBOL_WORDS]
-            out["symbols"].append(np.append(np.where(own, ranks + 2, OTHER), END_SYMBOL).astype(np.uint16).tobytes())
+            own = (ranks >= 0) & (ranks < symbols)
+            middle = ranks[ranks >= symbols]
+            out["symbols"].append(np.append(np.where(own, ranks + 2, OTHER), END_SYMBOL).astype(np.uint32).tobytes())
             out["listed"].append(len(middle))
             out["listed_logs"].append(float(logs[middle].sum()))
             rare = Counter(words[i] for i in np.flatnonzero(ranks < 0))
@@ -78,48 +103,54 @@ def encode(docs: DataFrame, listed: dict[bytes, int], counts: np.ndarray) -> Dat
 
     return staged(map_batches(
         docs.select("row", "doc_id", "held_out", "text"), run,
-        "row long, doc_id long, held_out boolean, symbols binary, listed long, listed_logs double, others array<struct<word:binary,n:int>>"), "lm-encoded")
+        "row long, doc_id long, held_out boolean, part int, symbols binary, listed long, listed_logs double, others array<struct<word:binary,n:int>>"), "lm-encoded")
 
 
 def _sequences(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(s.as_py(), np.uint16) for s in column]
+    return [np.frombuffer(s.as_py(), np.uint32) for s in column]
+
+
+def expected_counts(encoded: DataFrame, model: HiddenMarkov) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """``HiddenMarkov.counts`` over all rows; one row per symbol at most comes back, however large the corpus."""
+    states, width = model.emit.shape
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+    def run(batch: pa.RecordBatch) -> dict:
+        start, step, emit, likelihood = shared.value.counts(_sequences(batch.column(0)))
+        seen = np.flatnonzero(emit.sum(axis=0))
+        # Rows below zero hold the likelihood, the starts and the steps, the others a symbol's counts by state.
+        rows = np.concatenate((np.full((1, states), likelihood), start[None, :], step, emit[:, seen].T))
+        return {"item": np.concatenate((np.arange(-states - 2, 0), seen))} | {f"s{i}": rows[:, i] for i in range(states)}
+
+    kinds = [f"s{i}" for i in range(states)]
+    parts = map_batches(encoded.select("symbols"), run, "item long, " + ", ".join(f"{k} double" for k in kinds))
+    total = parts.groupBy("item").agg(*[F.sum(k).alias(k) for k in kinds]).toPandas()
+    shared.destroy()
+    rows = np.zeros((states + 2 + width, states))
+    rows[total["item"].to_numpy() + states + 2] = total[kinds].to_numpy()
+    return rows[1], rows[2 : states + 2], rows[states + 2 :].T, float(rows[0, 0])
 
 
 def train(encoded: DataFrame, background: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkov:
-    """Baum-Welch over all rows of ``encoded`` that are not held out."""
-    known = encoded.filter(~F.col("held_out")).select("row", "symbols")
-    chosen = known.orderBy(F.xxhash64("row")).limit(SAMPLE_DOCUMENTS).select("symbols")
-    weights = encoded.sparkSession.sparkContext.broadcast(background)
-
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = [s for b in batches for s in _sequences(b.column(0))]
-        model = first_guess(states, weights.value)
-        for _ in range(SAMPLE_ROUNDS if sample else 0):
-            model = from_counts(*model.counts(sample), weights.value)
-        parts = [np.ravel(x).tolist() for x in (model.start, model.step, model.emit)]
-        yield pa.RecordBatch.from_arrays([pa.array([p]) for p in parts], ["start", "step", "emit"])
-
-    row = chosen.coalesce(1).mapInArrow(begin, "start array<double>, step array<double>, emit array<double>").first()
-    model = HiddenMarkov(np.array(row.start), np.array(row.step).reshape(states, states), np.array(row.emit).reshape(states, -1))
-    kinds = ["start", *[f"s{i}" for i in range(states)]]
-    for _ in range(rounds if known.head(1) else 0):
-
-        shared = encoded.sparkSession.sparkContext.broadcast(model)
-
-        def run(batch: pa.RecordBatch, shared=shared) -> dict:
-            start, step, emit = shared.value.counts(_sequences(batch.column(0)))
-            seen = np.flatnonzero(emit.sum(axis=0))
-            # Rows below zero hold the starts and steps, the others a symbol's counts by state.
-            rows = np.concatenate((start[None, :], step, emit[:, seen].T))
-            return {"item": np.concatenate((np.arange(-states - 1, 0), seen))} | {f"s{i}": rows[:, i] for i in range(states)}
-
-        parts = map_batches(known.select("symbols"), run, "item long, " + ", ".join(f"s{i} double" for i in range(states)))
-        # One row per symbol at most comes back, however large the corpus.
-        total = parts.groupBy("item").agg(*[F.sum(k).alias(k) for k in kinds[1:]]).toPandas().sort_values("item")
-        rows, items = total[kinds[1:]].to_numpy(), total["item"].to_numpy()
-        emit = np.zeros((len(background), states))
-        emit[items[items >= 0]] = rows[items >= 0]
-        model = from_counts(rows[0], rows[1 : states + 1], emit.T, background)
+    """Baum-Welch over all rows of ``encoded`` that are not held out; without any, the first guess."""
+    known = encoded.filter(~F.col("held_out")).select("part", "symbols")
+    model, average, before = first_guess(states, background), None, -math.inf
+    for part in range(PARTS):
+        *new, _ = expected_counts(known.filter(F.col("part") == part), model)
+        if not new[2].any():
+            continue
+        # Each part stands for the whole; later ones move the average less.
+        new = [x * PARTS for x in new]
+        weight = 1.0 if average is None else (part + 1) ** -0.6
+        average = new if average is None else [(1 - weight) * a + weight * b for a, b in zip(average, new, strict=True)]
+        model = from_counts(*average, background)
+    for _ in range(rounds if average else 0):
+        *new, likelihood = expected_counts(known, model)
+        model = from_counts(*new, background)
+        now = likelihood / new[2].sum()
+        if now - before < SETTLED:
+            break
+        before = now
     return model
 
 
@@ -136,16 +167,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
         (~held).alias("trained"), text_bytes(F.col("text")).alias("text"))
     counts = count_words(rows)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.filter(F.col("word") != END).orderBy(F.desc("n"), "word").limit(LISTED_WORDS).collect()
+    symbols = math.ceil(SYMBOL_GROWTH * math.sqrt(kinds))
+    words, listed_counts = frequent_words(counts.filter(F.col("word") != END), max(LISTED_WORDS, symbols))
     ends = sum(r.n for r in counts.filter(F.col("word") == END).collect())
-    listed = {bytes(r.word): i for i, r in enumerate(head)}
-    listed_counts = np.array([r.n for r in head], float)
-    head_counts = np.concatenate(([0, ends], listed_counts[:SYMBOL_WORDS]))
+    listed = {w: i for i, w in enumerate(words)}
+    head_counts = np.concatenate(([0, ends], listed_counts[:symbols]))
     # All other words, known or not, share one symbol; unknown ones count as one word more.
-    other_total = total - head_counts.sum() + 0.5 * (max(kinds - min(len(head), SYMBOL_WORDS) - 1, 0) + 1)
+    other_total = total - head_counts.sum() + 0.5 * (max(kinds - min(len(words), symbols) - 1, 0) + 1)
     head_counts[OTHER] = other_total
     background = (head_counts + 0.5) / (head_counts + 0.5).sum()
-    encoded = encode(rows, listed, listed_counts)
+    encoded = encode(rows, listed, listed_counts, symbols)
     model = train(encoded, background)
     base = np.log10((np.where(np.arange(len(head_counts)) == OTHER, 1, head_counts) + 0.5) / (total + 0.5 * (kinds + 1)))
     base[OTHER] = 0.0

@@ -272,3 +272,35 @@ def test_classifiers_without_labels(docs, empty, spark):
         model = module.train(docs, labels)
         assert module.score_documents(docs, model).count() == docs.count()
         assert module.score_documents(empty, model).count() == 0
+
+
+def test_expected_counts_equal_all_state_paths():
+    model = first_guess(2, np.array([0.2, 0.3, 0.5]))
+    sequence = np.array([0, 2, 1, 1], np.uint32)
+    start, step, emit, total = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 3)), 0.0
+    for path in np.ndindex(2, 2, 2, 2):
+        chance = model.start[path[0]] * np.prod([model.emit[p, s] for p, s in zip(path, sequence, strict=True)])
+        chance *= np.prod([model.step[a, b] for a, b in zip(path, path[1:], strict=False)])
+        total += chance
+        start[path[0]] += chance
+        for a, b in zip(path, path[1:], strict=False):
+            step[a, b] += chance
+        for p, s in zip(path, sequence, strict=True):
+            emit[p, s] += chance
+    got = model.counts([sequence])
+    for a, b in zip(got, (start / total, step / total, emit / total, np.log10(total)), strict=True):
+        assert a == pytest.approx(b)
+
+
+def test_frequent_words_never_exceed_the_limit(spark):
+    counts = spark.createDataFrame([(b"a", 90), (b"b", 40), (b"c", 40), (b"d", 40), (b"e", 1)], "word binary, n long")
+    for most, words in ((0, []), (1, [b"a"]), (3, [b"a"]), (4, [b"a", b"b", b"c", b"d"]), (9, [b"a", b"b", b"c", b"d", b"e"])):
+        assert language_model.frequent_words(counts, most)[0] == words
+
+
+def test_rare_words_are_looked_up_exactly(docs, monkeypatch):
+    score = lambda: sorted((r.doc_id, r.n_known, round(r.base_score, 6)) for r in language_model.score_documents(docs).collect())
+    whole = score()
+    monkeypatch.setattr(language_model, "LISTED_WORDS", 5)
+    monkeypatch.setattr(language_model, "SYMBOL_GROWTH", 0.2)
+    assert score() == whole
