@@ -17,6 +17,16 @@ from edgepulse.llm.common import staged
 from edgepulse.llm.tokens import tokenizer_path
 
 
+# Python tasks hold several copies of a batch of texts, so batches are kept well below Spark's default of 64 MB.
+BATCH_CONF, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Limit the size of Arrow batches for this session, unless it has a limit of its own."""
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, BATCH_BYTES)
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     """Refresh ``n_chars`` after texts changed."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
@@ -24,16 +34,19 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier doesn't call toxic; it learns from the folder's labels."""
+    _small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the least id."""
+    _small_batches(spark)
     return simhash.keep_first(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds."""
+    _small_batches(spark)
     return _with_length(repeated_passages.remove_repeats(docs))
 
 
@@ -44,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
+    _small_batches(spark)
     return packing.pack(docs, tokenizer_path())
 
 
