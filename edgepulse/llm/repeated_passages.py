@@ -39,7 +39,7 @@ TABLE_PAGES, PAGE_BYTES = 2 << TABLE_BITS - PAGE_BITS, 1 << PAGE_BITS - 3
 # A task passes on its counts whenever it holds this many anchors.
 HELD_ANCHORS = 4_000_000
 # Documents are searched for passages in pieces of about this much text.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 # One index holds whole shards up to about this many passages.
 INDEX_PASSAGES = 25_000
 # An anchor in more documents than this is split by window.
@@ -243,7 +243,8 @@ def removable_windows(docs: DataFrame, crowded: int = CROWDED_DOCUMENTS) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, pages, bits = tables.value
-        crowds = np.zeros_like(repeated)
+        # Only the crowded pages of this table take up memory; the others are never written.
+        crowds = np.zeros(repeated.shape, repeated.dtype)
         crowds[pages] = bits
         for piece in _pieces(batches):
             yield shared_passages(piece, repeated, crowds)

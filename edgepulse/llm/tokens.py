@@ -54,7 +54,9 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(PUNCTUATION)
         if not letters or letters.isalpha() and max(letters) <= "ÿ" and "ª" not in letters and "º" not in letters and "µ" not in letters:
-            return self._part(letters.lower()) + self._part(word[len(letters) :])
+            low = letters.lower()
+            # Both memories share one string for a plain lower-case word.
+            return self._part(word if low == word else low) + self._part(word[len(letters) :])
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u2").tobytes()
 
     def encode(self, text: str) -> bytes:
