@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from edgepulse.llm.common import map_batches, staged
 from edgepulse.llm.cutting_stock import plan_bins
-from edgepulse.llm.tokens import worker_tokenizer
+from edgepulse.llm.tokens import TaskTokenizer
 
 SEQUENCE_TOKENS = 2048
 CLASS_WIDTH = 8
@@ -29,10 +29,9 @@ RANK_PARTS = 4096
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Cut every document's ids (and a final ``end_id``) into pieces of at most ``length`` tokens."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    coder = TaskTokenizer(docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8")))
 
     def run(batch: pa.RecordBatch) -> dict:
-        coder = worker_tokenizer(vocabulary.value)
         out: dict[str, list] = {k: [] for k in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")}
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             tokens = np.append(np.frombuffer(coder.encode(text.as_py() or ""), "<u2"), end_id).astype("<u4")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgepulse.llm.common import map_batches
-from edgepulse.llm.tokens import worker_tokenizer
+from edgepulse.llm.tokens import TaskTokenizer
 
 SEPARATOR = 49407
 # Ids from here on are outside the vocabulary and spell a document's id, 13 bits each, highest first.
@@ -44,9 +44,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
     separator only ever ends a document. Null texts count as empty.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    coder = TaskTokenizer(vocabulary, special_as_text=True)
 
     def run(batch: pa.RecordBatch) -> dict:
-        coder = worker_tokenizer(vocabulary.value, special_as_text=True)
         rows = zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
         return {"ids": [_key_tokens(doc_id) + coder.encode(text.as_py() or "") for doc_id, text in rows]}
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 CACHE_WORDS = 500_000
@@ -75,7 +76,20 @@ class WordTokenizer:
             return b"".join([known[w] for w in words])
 
 
-@lru_cache(2)
-def worker_tokenizer(vocabulary: str, special_as_text: bool = False) -> WordTokenizer:
-    """One tokenizer for each Python worker, kept with its known words from task to task."""
-    return WordTokenizer(vocabulary, special_as_text)
+class TaskTokenizer:
+    """A tokenizer for functions that run in Spark tasks.
+
+    Each task builds its own on first use. It goes with the task, so Python workers, which
+    Spark keeps for later tasks, hold neither vocabulary nor known words in between.
+    """
+
+    def __init__(self, vocabulary: Broadcast, special_as_text: bool = False):
+        self.vocabulary, self.special_as_text = vocabulary, special_as_text
+
+    @cached_property
+    def words(self) -> WordTokenizer:
+        return WordTokenizer(self.vocabulary.value, self.special_as_text)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 16-bit numbers, without special tokens."""
+        return self.words.encode(text)

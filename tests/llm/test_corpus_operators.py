@@ -193,6 +193,22 @@ def test_packing_and_token_files_round_trip(spark, docs, texts, empty, workdir):
         assert sorted((r.doc_id, r.n_tokens) for r in found) == list(enumerate(plain))
 
 
+def test_workers_keep_no_tokenizer_after_packing(spark, docs):
+    def held(batches):
+        import gc
+
+        import pyarrow as pa
+
+        for _ in batches:
+            found = sum(type(x).__name__ == "WordTokenizer" for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"found": pa.array([found], pa.int64())})
+
+    assert packing.pieces(docs, tokenizer_path()).count() > 0
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, cores, 1, cores).mapInArrow(held, "found long").collect()
+    assert sum(r.found for r in rows) == 0
+
+
 def test_bins_hold_every_item():
     counts = np.random.default_rng(1).integers(0, 50, 64)
     plan = plan_bins(counts, 64)
